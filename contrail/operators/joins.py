@@ -1,0 +1,24 @@
+"""Join helpers that broadcast a side only when its size is checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a dimension may have and still be broadcast.  A row
+# of the dimensions here is well under 200 bytes, so this stays below ~100 MB
+# per executor.
+BROADCAST_ROW_LIMIT = 500_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+
+    The count is an action, so call this on small or already materialised
+    inputs (a checkpointed dimension, a fixed-size reference table).  Larger
+    inputs are returned unchanged and join by shuffle, where adaptive
+    execution splits skewed partitions.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
