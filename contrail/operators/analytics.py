@@ -89,7 +89,7 @@ def airline_performance(fact: DataFrame, airlines: DataFrame) -> DataFrame:
         F.count_distinct(F.when(F.col("aircraft_id") != 0, F.col("aircraft_id"))).alias("aircraft"),
         F.avg(F.when(F.col("duration_minutes") >= 0, F.col("duration_minutes"))
               ).alias("mean_duration_minutes"))
-    excess = (route_excess(known).groupBy("airline_id")
+    excess = (route_excess(fact).where(F.col("airline_id") != 0).groupBy("airline_id")
               .agg(F.avg("excess").alias("mean_excess_minutes")))
     out = (base.join(excess, "airline_id", "left")
            .join(broadcast_if_small(airlines.where(F.col("airline_id") != 0)), "airline_id"))

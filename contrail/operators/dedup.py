@@ -79,10 +79,13 @@ def mark_duplicates(df: DataFrame, keys: list[str], order_by: list[str | Column]
     """
     tagged = tag_rows(df)
     firsts = first_in_order(tagged, keys, order_by)
-    joined = tagged.join(firsts, null_safe_on(tagged, firsts, keys), "left")
-    return joined.select(
-        *[tagged[c] for c in df.columns],
-        (tagged[ROW_TAG] != F.col("_first_tag")).alias(flag))
+    firsts = firsts.select(*[F.col(k).alias(f"_first_{k}") for k in keys], "_first_tag")
+    cond = None
+    for k in keys:
+        c = F.col(k).eqNullSafe(F.col(f"_first_{k}"))
+        cond = c if cond is None else cond & c
+    joined = tagged.join(firsts, cond, "left")
+    return joined.select(*df.columns, (F.col(ROW_TAG) != F.col("_first_tag")).alias(flag))
 
 
 def repeated_keys(df: DataFrame, keys: list[str]) -> DataFrame:
