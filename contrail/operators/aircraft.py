@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from contrail.functions.columns import truncated_div, whole_seconds_between
 
-ONE = F.lit(1)
 _ORDER = ["first_seen", "last_seen", "id"]
 
 
@@ -27,7 +26,7 @@ def aircraft_utilisation(strict: DataFrame) -> DataFrame:
     """
     hours = F.sum(F.when(F.col("flight_duration_sec") >= 0, F.col("flight_duration_sec")))
     agg = strict.groupBy("icao24", "year", "month").agg(
-        F.count(ONE).alias("flights"),
+        F.count("*").alias("flights"),
         hours.alias("sec"),
         F.collect_set("adep").alias("deps"),
         F.collect_set("ades").alias("arrs"))
@@ -42,7 +41,7 @@ def aircraft_attribute_conflicts(raw: DataFrame) -> DataFrame:
     agg = rows.groupBy("icao24").agg(
         F.count_distinct("registration").alias("registrations"),
         F.count_distinct("typecode").alias("typecodes"),
-        F.count(ONE).alias("flights"))
+        F.count("*").alias("flights"))
     return agg.where((F.col("registrations") > 1) | (F.col("typecodes") > 1)).select(
         "icao24", F.col("registrations").cast("bigint"), F.col("typecodes").cast("bigint"),
         F.col("flights").cast("bigint"))
@@ -71,7 +70,7 @@ def turnaround_times(strict: DataFrame) -> DataFrame:
     ground = truncated_div(whole_seconds_between("prev_last_seen", "first_seen"), 60)
     rows = pairs.select(F.col("prev_ades").alias("airport_code"), ground.alias("g"))
     return (rows.where(F.col("g") >= 0).groupBy("airport_code")
-            .agg(F.count(ONE).cast("bigint").alias("turnarounds"),
+            .agg(F.count("*").cast("bigint").alias("turnarounds"),
                  F.avg("g").alias("mean_ground_minutes"),
                  F.percentile("g", 0.5).alias("median_ground_minutes")))
 

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from contrail import schemas as S
 from contrail.operators.cleaning import align_by_name
 
-ONE = F.lit(1)
 
 
 def stage_rows(silver: DataFrame) -> DataFrame:
@@ -57,8 +56,8 @@ def new_rows(staged: DataFrame, target: DataFrame, ds: str | None = None) -> Dat
 def merge_counts_by_day(staged: DataFrame, target: DataFrame) -> DataFrame:
     """Per day: staged rows, rows the merge inserts and rows already loaded."""
     inserted = new_rows(staged, target).groupBy("year", "month", "day").agg(
-        F.count(ONE).alias("inserted"))
-    per = staged.groupBy("year", "month", "day").agg(F.count(ONE).alias("staged"))
+        F.count("*").alias("inserted"))
+    per = staged.groupBy("year", "month", "day").agg(F.count("*").alias("staged"))
     j = per.join(inserted, ["year", "month", "day"], "left")
     ins = F.coalesce(F.col("inserted"), F.lit(0))
     return j.select("year", "month", "day", F.col("staged").cast("bigint"),
@@ -85,5 +84,5 @@ def stage_target_conflicts(staged: DataFrame, target: DataFrame) -> DataFrame:
 
 def target_duplicate_keys(target: DataFrame) -> DataFrame:
     return (target.where(F.col("icao24").isNotNull())
-            .groupBy("icao24", "first_seen").agg(F.count(ONE).cast("bigint").alias("rows"))
+            .groupBy("icao24", "first_seen").agg(F.count("*").cast("bigint").alias("rows"))
             .where(F.col("rows") > 1))

@@ -14,11 +14,10 @@ from pyspark.sql import types as T
 
 from contrail.operators.numbering import number_rows
 
-ONE = F.lit(1)
 
 
 def table_shape(df: DataFrame, name: str) -> DataFrame:
-    return df.agg(F.count(ONE).alias("row_count")).select(
+    return df.agg(F.count("*").alias("row_count")).select(
         F.lit(name).alias("table_name"), F.col("row_count").cast("bigint"),
         F.lit(len(df.columns)).cast("int").alias("column_count"))
 
@@ -34,7 +33,7 @@ def schema_report(df: DataFrame) -> DataFrame:
 
 
 def null_fractions(df: DataFrame) -> DataFrame:
-    agg = df.agg(F.count(ONE).alias("__n"),
+    agg = df.agg(F.count("*").alias("__n"),
                  *[F.count_if(F.col(c).isNull()).alias(f"c{i}") for i, c in enumerate(df.columns)])
     return agg.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("column_name"),
@@ -61,7 +60,7 @@ def distinct_counts(df: DataFrame) -> DataFrame:
     (timestamps and integers have one text form per value).
     """
     per_value = _as_text(df, df.columns).distinct()
-    per_col = per_value.groupBy("column_name").agg(F.count(ONE).alias("distinct_count"))
+    per_col = per_value.groupBy("column_name").agg(F.count("*").alias("distinct_count"))
     return (_all_columns(df, df.columns).join(per_col, "column_name", "left")
             .select("column_name", F.coalesce("distinct_count", F.lit(0)).cast("bigint")
                     .alias("distinct_count")))
@@ -108,7 +107,7 @@ def exact_quantiles(pairs: DataFrame, quantiles: list[float]) -> DataFrame:
     held in one task or in memory); only the rows at the needed positions are
     kept and interpolated.
     """
-    sizes = pairs.groupBy("column_name").agg(F.count(ONE).alias("n"))
+    sizes = pairs.groupBy("column_name").agg(F.count("*").alias("n"))
     numbered = number_rows(pairs.select("column_name", "x"),
                            [F.col("column_name").asc(), F.col("x").asc()], "g", 0, "bigint")
     firsts = numbered.groupBy("column_name").agg(F.min("g").alias("g0"))
@@ -142,9 +141,9 @@ def describe_all(df: DataFrame) -> DataFrame:
         F.struct(F.lit(c).alias("column_name"), F.col(f"c{i}").cast("bigint").alias("count"))
         for i, c in enumerate(df.columns)])))
 
-    freq = _as_text(df, text).groupBy("column_name", "value").agg(F.count(ONE).alias("n"))
+    freq = _as_text(df, text).groupBy("column_name", "value").agg(F.count("*").alias("n"))
     top = freq.groupBy("column_name").agg(
-        F.count(ONE).alias("unique"),
+        F.count("*").alias("unique"),
         F.min(F.struct((-F.col("n")).alias("neg"), F.col("value").alias("v"))).alias("t"))
     text_stats = top.select("column_name", F.col("unique").cast("bigint"),
                             F.col("t.v").alias("top"), (-F.col("t.neg")).cast("bigint").alias("freq"))

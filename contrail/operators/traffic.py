@@ -14,7 +14,6 @@ from contrail.functions.columns import great_circle_km
 from contrail.operators.airports import airport_coordinates
 from contrail.operators.joins import broadcast_if_small
 
-ONE = F.lit(1)
 
 
 def _minutes_if_nonnegative():
@@ -23,7 +22,7 @@ def _minutes_if_nonnegative():
 
 def route_traffic_monthly(strict: DataFrame) -> DataFrame:
     return (strict.groupBy("year", "month", "adep", "ades")
-            .agg(F.count(ONE).alias("flights"),
+            .agg(F.count("*").alias("flights"),
                  F.count_distinct("icao24").alias("aircraft"),
                  F.avg(_minutes_if_nonnegative()).alias("mean_duration_minutes"))
             .select("year", "month", "adep", "ades", F.col("flights").cast("bigint"),
@@ -40,7 +39,7 @@ def route_duration_stats(strict: DataFrame) -> DataFrame:
     m = (F.col("flight_duration_sec") / 60.0).alias("m")
     rows = strict.where(F.col("flight_duration_sec") >= 0).select("adep", "ades", m)
     return (rows.groupBy("adep", "ades")
-            .agg(F.count(ONE).cast("bigint").alias("flights"),
+            .agg(F.count("*").cast("bigint").alias("flights"),
                  F.min("m").alias("min_minutes"), F.max("m").alias("max_minutes"),
                  F.avg("m").alias("mean_minutes"),
                  F.percentile("m", 0.5).alias("median_minutes")))
@@ -55,7 +54,7 @@ def approx_duration_quantiles(strict: DataFrame, accuracy: int = 10_000) -> Data
     """
     rows = strict.where(F.col("flight_duration_sec") >= 0)
     q = F.percentile_approx("flight_duration_sec", [0.5, 0.9, 0.99], accuracy)
-    agg = rows.groupBy("adep").agg(F.count(ONE).alias("flights"), q.alias("q"))
+    agg = rows.groupBy("adep").agg(F.count("*").alias("flights"), q.alias("q"))
     return agg.select("adep", F.col("flights").cast("bigint"),
                       F.col("q")[0].cast("bigint").alias("p50_sec"),
                       F.col("q")[1].cast("bigint").alias("p90_sec"),
@@ -66,12 +65,12 @@ def operator_fleet_mix(strict: DataFrame) -> DataFrame:
     rows = strict.where((F.col("icao_operator") != "") & F.col("typecode").isNotNull())
     return (rows.groupBy("icao_operator", "typecode")
             .agg(F.count_distinct("icao24").cast("bigint").alias("aircraft"),
-                 F.count(ONE).cast("bigint").alias("flights")))
+                 F.count("*").cast("bigint").alias("flights")))
 
 
 def weekday_profile(strict: DataFrame) -> DataFrame:
     per = (strict.groupBy(((F.dayofweek("first_seen") + 5) % 7 + 1).cast("int").alias("weekday"))
-           .agg(F.count(ONE).alias("flights")))
+           .agg(F.count("*").alias("flights")))
     total = Window.partitionBy()  # seven rows at most
     return per.select("weekday", F.col("flights").cast("bigint"),
                       (F.col("flights") / F.sum("flights").over(total)).alias("share"))
@@ -79,14 +78,14 @@ def weekday_profile(strict: DataFrame) -> DataFrame:
 
 def hourly_departure_profile(strict: DataFrame) -> DataFrame:
     per = (strict.groupBy("adep", F.hour("first_seen").cast("int").alias("hour"))
-           .agg(F.count(ONE).alias("flights")))
+           .agg(F.count("*").alias("flights")))
     by_airport = Window.partitionBy("adep")
     return per.select("adep", "hour", F.col("flights").cast("bigint"),
                       (F.col("flights") / F.sum("flights").over(by_airport)).alias("share"))
 
 
 def top_routes_per_airport(strict: DataFrame, k: int = 3) -> DataFrame:
-    per = strict.groupBy("adep", "ades").agg(F.count(ONE).alias("flights"))
+    per = strict.groupBy("adep", "ades").agg(F.count("*").alias("flights"))
     w = Window.partitionBy("adep").orderBy(F.col("flights").desc(), F.col("ades").asc())
     ranked = per.withColumn("rank", F.row_number().over(w).cast("int"))
     return ranked.where(F.col("rank") <= k).select(
@@ -96,10 +95,10 @@ def top_routes_per_airport(strict: DataFrame, k: int = 3) -> DataFrame:
 def airport_daily_movements(strict: DataFrame) -> DataFrame:
     dep = (strict.groupBy(F.col("adep").alias("airport_code"),
                           F.to_date("first_seen").alias("date"))
-           .agg(F.count(ONE).alias("departures")))
+           .agg(F.count("*").alias("departures")))
     arr = (strict.groupBy(F.col("ades").alias("airport_code"),
                           F.to_date("last_seen").alias("date"))
-           .agg(F.count(ONE).alias("arrivals")))
+           .agg(F.count("*").alias("arrivals")))
     both = dep.join(arr, ["airport_code", "date"], "full")
     return both.select(
         "airport_code", "date",
@@ -113,13 +112,13 @@ def unknown_airport_codes(strict: DataFrame, clean_airports: DataFrame) -> DataF
     roles = strict.select(F.inline(F.array(
         F.struct(F.lit("departure").alias("role"), F.col("adep").alias("code")),
         F.struct(F.lit("arrival").alias("role"), F.col("ades").alias("code")))))
-    per = roles.groupBy("role", "code").agg(F.count(ONE).cast("bigint").alias("flights"))
+    per = roles.groupBy("role", "code").agg(F.count("*").cast("bigint").alias("flights"))
     idents = broadcast_if_small(clean_airports.select(F.col("ident").alias("code")).distinct())
     return per.join(idents, "code", "left_anti").select("role", "code", "flights")
 
 
 def route_distances(strict: DataFrame, clean_airports: DataFrame) -> DataFrame:
-    per = strict.groupBy("adep", "ades").agg(F.count(ONE).cast("bigint").alias("flights"))
+    per = strict.groupBy("adep", "ades").agg(F.count("*").cast("bigint").alias("flights"))
     coords = broadcast_if_small(airport_coordinates(clean_airports))
     dep = coords.select(F.col("code").alias("adep"), F.col("lat").alias("lat1"),
                         F.col("lon").alias("lon1"))
@@ -149,7 +148,7 @@ def implausible_speed_flights(strict: DataFrame, clean_airports: DataFrame,
 
 def country_pair_traffic(strict: DataFrame, airports: DataFrame) -> DataFrame:
     """Flights and routes between countries of known airports."""
-    per = strict.groupBy("adep", "ades").agg(F.count(ONE).alias("flights"))
+    per = strict.groupBy("adep", "ades").agg(F.count("*").alias("flights"))
     ap = broadcast_if_small(airports.where(F.col("airport_id") != 0)
                             .select("airport_code", "country"))
     j = (per.join(ap.select(F.col("airport_code").alias("adep"),
@@ -159,9 +158,9 @@ def country_pair_traffic(strict: DataFrame, airports: DataFrame) -> DataFrame:
          .where(F.col("departure_country").isNotNull() & F.col("arrival_country").isNotNull()))
     return (j.groupBy("departure_country", "arrival_country")
             .agg(F.sum("flights").cast("bigint").alias("flights"),
-                 F.count(ONE).cast("bigint").alias("routes")))
+                 F.count("*").cast("bigint").alias("routes")))
 
 
 def repeated_flight_ids(strict: DataFrame) -> DataFrame:
-    return (strict.groupBy("id").agg(F.count(ONE).cast("bigint").alias("rows"))
+    return (strict.groupBy("id").agg(F.count("*").cast("bigint").alias("rows"))
             .where(F.col("rows") > 1))

@@ -4,19 +4,20 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from contrail import schemas as S
 from contrail.operators import airports as airport_ops
 from contrail.operators import cleaning, quality, traffic
+from contrail.plans.ingest import read_bronze
 from contrail.plans.inputs import Inputs
 from contrail.plans.sql import CLEAN_AIRPORTS_CTE, STRICT_SILVER_CTE, over_strict, with_ctes
 from contrail.session import fresh_dir
 from contrail.sources import files as file_sources
 from contrail.sources import sinks, tables
 
-ONE = F.lit(1)
 
 
 @dataclass
@@ -29,16 +30,16 @@ def run_clean_basic(bronze: DataFrame, silver_root: str) -> CleanReport:
     """Clean bronze the light way and replace silver; counts come from the
     write job itself (no second pass)."""
     seen, kept = Observation("bronze_rows"), Observation("silver_rows")
-    rows = cleaning.clean_basic(bronze.observe(seen, F.count(ONE).alias("n")))
-    rows = rows.observe(kept, F.count(ONE).alias("n"))
+    rows = cleaning.clean_basic(bronze.observe(seen, F.count("*").alias("n")))
+    rows = rows.observe(kept, F.count("*").alias("n"))
     sinks.write_silver(rows.select(*S.BASIC_SILVER_COLUMNS), silver_root)
     return CleanReport(seen.get["n"], kept.get["n"])
 
 
 def run_clean_strict(bronze: DataFrame, silver_root: str) -> CleanReport:
     seen, kept = Observation("bronze_rows"), Observation("silver_rows")
-    rows = cleaning.clean_strict(bronze.observe(seen, F.count(ONE).alias("n")))
-    rows = rows.observe(kept, F.count(ONE).alias("n"))
+    rows = cleaning.clean_strict(bronze.observe(seen, F.count("*").alias("n")))
+    rows = rows.observe(kept, F.count("*").alias("n"))
     sinks.write_silver(rows, silver_root)
     return CleanReport(seen.get["n"], kept.get["n"])
 
@@ -245,3 +246,39 @@ SELECT role, code, count(*)::BIGINT AS flights FROM (
 WHERE code NOT IN (SELECT ident FROM clean_air)
 GROUP BY role, code
 """)
+
+
+def _day_key():
+    return F.col("year") * 10000 + F.col("month") * 100 + F.col("day")
+
+
+def refresh_silver(spark: SparkSession, bronze_root: str, silver_root: str,
+                   state_root: str) -> list[str]:
+    """Bring light silver up to date with bronze, touching only changed days.
+
+    Source files in bronze that the log at ``state_root`` has not recorded are
+    new; every day they touch is cleaned again from all bronze rows of that
+    day and overwritten in silver, then the files are recorded.  A rerun finds
+    nothing new; a run stopped before recording redoes the same days, so
+    silver always equals a full clean of bronze.  Returns the new files.
+    """
+    bronze = read_bronze(spark, bronze_root)
+    landed = bronze.select("source_file", *S.DATE_PARTS).distinct()
+    try:
+        done = spark.read.parquet(state_root).select("source_file")
+        new = landed.join(done, "source_file", "left_anti")
+    except AnalysisException:
+        # No log yet: every landed file is new.
+        new = landed
+    # One row per (file, day): bounded by files times calendar days.
+    pending = new.collect()
+    if not pending:
+        return []
+    days = sorted({r["year"] * 10000 + r["month"] * 100 + r["day"] for r in pending})
+    files = sorted({r["source_file"] for r in pending})
+    touched = bronze.where(_day_key().isin(days)).select(*S.RAW_FLIGHT_COLUMNS)
+    sinks.overwrite_days(cleaning.clean_basic(touched).select(*S.BASIC_SILVER_COLUMNS),
+                         silver_root)
+    (spark.createDataFrame([(f,) for f in files], "source_file string")
+     .write.mode("append").parquet(state_root))
+    return files

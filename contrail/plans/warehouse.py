@@ -111,32 +111,6 @@ SELECT icao24, first_seen, count(*)::BIGINT AS rows FROM loaded_flights
 WHERE icao24 IS NOT NULL GROUP BY icao24, first_seen HAVING count(*) > 1
 """
 
-# Rows an insert-only merge of strict silver adds to the warehouse table.
-MERGE_NEW_FLIGHTS_SQL = over_strict(_STAGED_CTE + """
-SELECT * FROM staged s WHERE NOT EXISTS (
-  SELECT 1 FROM loaded_flights t WHERE t.icao24 = s.icao24 AND t.first_seen = s.first_seen)
-""")
-
-# The warehouse table after merging every clean_basic row into loaded_flights.
-LOAD_WAREHOUSE_SQL = """
-WITH staged AS (
-  SELECT first_seen, icao24, upper(adep) AS adep, upper(ades) AS ades,
-    CAST(year(first_seen) AS INTEGER) AS year, CAST(month(first_seen) AS INTEGER) AS month,
-    CAST(day(first_seen) AS INTEGER) AS day
-  FROM flight_list WHERE first_seen IS NOT NULL)
-SELECT * FROM loaded_flights
-UNION ALL
-SELECT * FROM staged s WHERE NOT EXISTS (
-  SELECT 1 FROM loaded_flights t WHERE t.icao24 = s.icao24 AND t.first_seen = s.first_seen)
-"""
-
-# As LOAD_WAREHOUSE_SQL, for the staged rows of 2024-07-15 only.
-LOAD_WAREHOUSE_DAY_SQL = LOAD_WAREHOUSE_SQL.replace(
-    "FROM flight_list WHERE first_seen IS NOT NULL)",
-    "FROM flight_list WHERE first_seen IS NOT NULL\n"
-    "    AND CAST(first_seen AS DATE) = DATE '2024-07-15')")
-
-
 def target_rows(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return spark.table(wh.target).select(
         "first_seen", "icao24", "adep", "ades", F.col("year").cast("int"),
