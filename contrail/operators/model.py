@@ -70,41 +70,46 @@ def dim_date(strict: DataFrame) -> DataFrame:
     return days.select(date_key("date").alias("date_id"), F.col("date").cast(T.DateType()))
 
 
-def fact_flights(strict: DataFrame, airports: DataFrame, airlines: DataFrame,
-                 aircraft: DataFrame) -> DataFrame:
+def fact_flights(strict: DataFrame, airports: DataFrame | None, airlines: DataFrame | None,
+                 aircraft: DataFrame | None) -> DataFrame:
     """One row per strict silver flight with dimension keys.
 
     Unmatched codes and the all-NULL aircraft get key 0.  Dimensions are
     broadcast when their checked size allows; otherwise they join by shuffle.
+    A dimension passed as None is left out together with its key columns,
+    for reports that need only some keys.
     """
-    ap = broadcast_if_small(airports.where(F.col("airport_id") != 0)
-                            .select("airport_id", "airport_code"))
-    dep = ap.select(F.col("airport_code").alias("_dep_code"),
-                    F.col("airport_id").alias("departure_airport_id"))
-    arr = ap.select(F.col("airport_code").alias("_arr_code"),
-                    F.col("airport_id").alias("arrival_airport_id"))
-    al = broadcast_if_small(airlines.where(F.col("airline_id") != 0)
-                            .select(F.col("airline_code").alias("_al_code"), "airline_id"))
-    ac_cols = {c: f"_ac_{c}" for c in S.AIRCRAFT_ATTRIBUTES}
-    ac = broadcast_if_small(aircraft.select(
-        "aircraft_id", *[F.col(c).alias(a) for c, a in ac_cols.items()]))
-
     f = strict.select("id", "adep", "ades", "icao_operator", *S.AIRCRAFT_ATTRIBUTES,
                       "flight_duration_min", "year", "month", "day")
-    f = f.join(dep, f["adep"] == dep["_dep_code"], "left")
-    f = f.join(arr, f["ades"] == arr["_arr_code"], "left")
-    f = f.join(al, f["icao_operator"] == al["_al_code"], "left")
-    ac_cond = None
-    for c, a in ac_cols.items():
-        cond = f[c].eqNullSafe(ac[a])
-        ac_cond = cond if ac_cond is None else ac_cond & cond
-    f = f.join(ac, ac_cond, "left")
+    keys = []
+    if airports is not None:
+        ap = broadcast_if_small(airports.where(F.col("airport_id") != 0)
+                                .select("airport_id", "airport_code"))
+        dep = ap.select(F.col("airport_code").alias("_dep_code"),
+                        F.col("airport_id").alias("departure_airport_id"))
+        arr = ap.select(F.col("airport_code").alias("_arr_code"),
+                        F.col("airport_id").alias("arrival_airport_id"))
+        f = f.join(dep, f["adep"] == dep["_dep_code"], "left")
+        f = f.join(arr, f["ades"] == arr["_arr_code"], "left")
+        keys += ["departure_airport_id", "arrival_airport_id"]
+    if airlines is not None:
+        al = broadcast_if_small(airlines.where(F.col("airline_id") != 0)
+                                .select(F.col("airline_code").alias("_al_code"), "airline_id"))
+        f = f.join(al, f["icao_operator"] == al["_al_code"], "left")
+        keys.append("airline_id")
+    if aircraft is not None:
+        ac_cols = {c: f"_ac_{c}" for c in S.AIRCRAFT_ATTRIBUTES}
+        ac = broadcast_if_small(aircraft.select(
+            "aircraft_id", *[F.col(c).alias(a) for c, a in ac_cols.items()]))
+        ac_cond = None
+        for c, a in ac_cols.items():
+            cond = f[c].eqNullSafe(ac[a])
+            ac_cond = cond if ac_cond is None else ac_cond & cond
+        f = f.join(ac, ac_cond, "left")
+        keys.append("aircraft_id")
     return f.select(
         F.col("id").cast("string").alias("flight_id"),
-        F.coalesce("departure_airport_id", F.lit(0)).cast("int").alias("departure_airport_id"),
-        F.coalesce("arrival_airport_id", F.lit(0)).cast("int").alias("arrival_airport_id"),
-        F.coalesce("airline_id", F.lit(0)).cast("int").alias("airline_id"),
-        F.coalesce("aircraft_id", F.lit(0)).cast("int").alias("aircraft_id"),
+        *[F.coalesce(k, F.lit(0)).cast("int").alias(k) for k in keys],
         F.col("flight_duration_min").cast("int").alias("duration_minutes"),
         (F.col("year") * 10000 + F.col("month") * 100 + F.col("day")).cast("int").alias("date_id"),
     )

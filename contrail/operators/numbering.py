@@ -18,13 +18,31 @@ _TAG = "__row_tag"
 _PART = "__row_part"
 
 
+# Inputs up to this many rows are numbered by one window in a single task;
+# larger ones by the distributed scheme below.
+SINGLE_TASK_ROWS = 200_000
+
+
 def number_rows(df: DataFrame, order_by: list[Column], id_col: str,
-                start: int = 1, id_type: str = "int") -> DataFrame:
+                start: int = 1, id_type: str = "int",
+                single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
     """Add ``id_col`` numbering the rows ``start, start+1, ...`` in ``order_by``.
 
     ``order_by`` must be a total order over the rows for the numbering to be
-    reproducible.
+    reproducible.  The row count is checked first: a small input (a
+    dimension of airports or airlines) is numbered by a plain window, a large
+    one without ever holding it in one task.
     """
+    if df.limit(single_task_rows + 1).count() <= single_task_rows:
+        w = Window.orderBy(*order_by)
+        return df.withColumn(id_col, (F.row_number().over(w) + (start - 1)).cast(id_type))
+    return number_rows_distributed(df, order_by, id_col, start, id_type)
+
+
+def number_rows_distributed(df: DataFrame, order_by: list[Column], id_col: str,
+                            start: int = 1, id_type: str = "int") -> DataFrame:
+    """``number_rows`` for inputs of any size: range-partitioned sort, then
+    per-partition offsets."""
     ensure_checkpoint_dir(df.sparkSession)
     ordered = df.orderBy(*order_by).withColumn(_TAG, F.monotonically_increasing_id())
     frozen = ordered.checkpoint(eager=True)

@@ -90,28 +90,28 @@ UNION ALL SELECT 'fact_flights', count(*) FROM fact_flights
 
 
 def dim_airport(spark: SparkSession, root: str) -> DataFrame:
-    return Inputs(spark, root).star.dim_airport
+    return Inputs(spark, root).dim_airport
 
 
 DIM_AIRPORT_SQL = over_star("SELECT * FROM dim_airport")
 
 
 def dim_airline(spark: SparkSession, root: str) -> DataFrame:
-    return Inputs(spark, root).star.dim_airline
+    return Inputs(spark, root).dim_airline
 
 
 DIM_AIRLINE_SQL = over_star("SELECT * FROM dim_airline")
 
 
 def dim_aircraft(spark: SparkSession, root: str) -> DataFrame:
-    return Inputs(spark, root).star.dim_aircraft
+    return Inputs(spark, root).dim_aircraft
 
 
 DIM_AIRCRAFT_SQL = over_star("SELECT * FROM dim_aircraft")
 
 
 def dim_date(spark: SparkSession, root: str) -> DataFrame:
-    return Inputs(spark, root).star.dim_date
+    return Inputs(spark, root).dim_date
 
 
 DIM_DATE_SQL = over_star("SELECT * FROM dim_date")

@@ -32,8 +32,8 @@ exc AS (
 
 def busiest_airports(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Top airports by departures plus arrivals in the flight fact table."""
-    star = Inputs(spark, root).star
-    return analytics.busiest_airports(star.fact_flights, star.dim_airport, k)
+    inputs = Inputs(spark, root)
+    return analytics.busiest_airports(inputs.fact(airports=True), inputs.dim_airport, k)
 
 
 BUSIEST_AIRPORTS_SQL = over_star("""
@@ -54,14 +54,14 @@ ORDER BY rank LIMIT 10
 
 def approx_busiest_airports(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Top airports by movements with movement estimates."""
-    star = Inputs(spark, root).star
-    return analytics.approx_busiest_airports(star.fact_flights, star.dim_airport, k)
+    inputs = Inputs(spark, root)
+    return analytics.approx_busiest_airports(inputs.fact(airports=True), inputs.dim_airport, k)
 
 
 def airline_performance(spark: SparkSession, root: str) -> DataFrame:
     """Per airline: flights, routes, aircraft, mean duration and mean excess."""
-    star = Inputs(spark, root).star
-    return analytics.airline_performance(star.fact_flights, star.dim_airline)
+    inputs = Inputs(spark, root)
+    return analytics.airline_performance(inputs.fact(True, True, True), inputs.dim_airline)
 
 
 AIRLINE_PERFORMANCE_SQL = over_star(", " + _EXCESS_CTE.strip() + """
@@ -83,8 +83,9 @@ FROM base LEFT JOIN ex USING (airline_id) JOIN dim_airline USING (airline_id)
 def most_delayed_routes(spark: SparkSession, root: str, k: int = 10,
                         min_flights: int = 5) -> DataFrame:
     """Directed routes ranked by mean excess minutes over their median."""
-    star = Inputs(spark, root).star
-    return analytics.most_delayed_routes(star.fact_flights, star.dim_airport, k, min_flights)
+    inputs = Inputs(spark, root)
+    return analytics.most_delayed_routes(inputs.fact(airports=True), inputs.dim_airport, k,
+                                          min_flights)
 
 
 MOST_DELAYED_ROUTES_SQL = over_star(", " + _EXCESS_CTE.strip() + """
@@ -106,8 +107,8 @@ ORDER BY rank LIMIT 10
 
 def seasonal_trends(spark: SparkSession, root: str) -> DataFrame:
     """Flights per month with season, share of the year and monthly change."""
-    star = Inputs(spark, root).star
-    return analytics.seasonal_trends(star.fact_flights, star.dim_date)
+    inputs = Inputs(spark, root)
+    return analytics.seasonal_trends(inputs.fact(), inputs.dim_date)
 
 
 SEASONAL_TRENDS_SQL = over_star("""
@@ -131,8 +132,8 @@ FROM j
 
 def airport_monthly_rank(spark: SparkSession, root: str) -> DataFrame:
     """Airports ranked by movements within each month."""
-    star = Inputs(spark, root).star
-    return analytics.airport_monthly_rank(star.fact_flights, star.dim_airport)
+    inputs = Inputs(spark, root)
+    return analytics.airport_monthly_rank(inputs.fact(airports=True), inputs.dim_airport)
 
 
 AIRPORT_MONTHLY_RANK_SQL = over_star("""
@@ -151,8 +152,8 @@ FROM m JOIN dim_airport USING (airport_id)
 
 def airline_monthly_share(spark: SparkSession, root: str) -> DataFrame:
     """Each airline's share of all flights per month."""
-    star = Inputs(spark, root).star
-    return analytics.airline_monthly_share(star.fact_flights, star.dim_airline)
+    inputs = Inputs(spark, root)
+    return analytics.airline_monthly_share(inputs.fact(airlines=True), inputs.dim_airline)
 
 
 AIRLINE_MONTHLY_SHARE_SQL = over_star("""
@@ -169,8 +170,8 @@ FROM s JOIN dim_airline USING (airline_id) WHERE airline_id <> 0
 
 def busiest_days(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The calendar days with the most flights."""
-    star = Inputs(spark, root).star
-    return analytics.busiest_days(star.fact_flights, star.dim_date, k)
+    inputs = Inputs(spark, root)
+    return analytics.busiest_days(inputs.fact(), inputs.dim_date, k)
 
 
 BUSIEST_DAYS_SQL = over_star("""

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from contrail.operators import airports as airport_ops
 from contrail.operators import cleaning
-from contrail.operators.model import StarSchema, build_star
+from contrail.operators import model
+from contrail.operators.model import StarSchema
 from contrail.session import ensure_checkpoint_dir
 from contrail.sources import tables
 
@@ -51,9 +52,36 @@ class Inputs:
     def airports(self) -> DataFrame:
         return airport_ops.clean_airports(self.airports_raw)
 
+    @cached_property
+    def dim_airport(self) -> DataFrame:
+        return model.dim_airport(self.airports)
+
+    @cached_property
+    def dim_airline(self) -> DataFrame:
+        return model.dim_airline(self.strict)
+
+    @cached_property
+    def dim_aircraft(self) -> DataFrame:
+        return model.dim_aircraft(self.strict)
+
+    @cached_property
+    def dim_date(self) -> DataFrame:
+        return model.dim_date(self.strict)
+
+    def fact(self, airports: bool = False, airlines: bool = False,
+             aircraft: bool = False) -> DataFrame:
+        """Fact rows with only the requested dimension keys.
+
+        Key values do not depend on which other keys are present, so reports
+        that need a few keys skip building the other dimensions.
+        """
+        return model.fact_flights(
+            self.strict,
+            self.dim_airport if airports else None,
+            self.dim_airline if airlines else None,
+            self.dim_aircraft if aircraft else None)
+
     @cached_property
     def star(self) -> StarSchema:
-        star = build_star(self.strict, self.airports)
-        fact = star.fact_flights.checkpoint(eager=True)
-        return StarSchema(star.dim_airport, star.dim_airline, star.dim_aircraft,
-                          star.dim_date, fact)
+        return StarSchema(self.dim_airport, self.dim_airline, self.dim_aircraft,
+                          self.dim_date, self.fact(True, True, True))

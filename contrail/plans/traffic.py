@@ -138,7 +138,7 @@ WHERE speed_kmh > 1200
 
 def country_pair_traffic(spark: SparkSession, root: str) -> DataFrame:
     inputs = Inputs(spark, root)
-    return traffic.country_pair_traffic(inputs.strict, inputs.star.dim_airport)
+    return traffic.country_pair_traffic(inputs.strict, inputs.dim_airport)
 
 
 COUNTRY_PAIR_TRAFFIC_SQL = with_ctes(STRICT_SILVER_CTE, CLEAN_AIRPORTS_CTE, STAR_CTE, select="""
