@@ -38,9 +38,22 @@ def standard_model(c: str | Column) -> Column:
     return F.nullif(F.upper(squeezed), F.lit(""))
 
 
+def epoch_micros(ts: str | Column) -> Column:
+    """Microseconds since 1970-01-01 00:00:00 of a wall-clock timestamp.
+
+    Built from the calendar fields, which do not depend on the session time
+    zone (``timestamp_diff`` on ``timestamp_ntz`` does: a span across a
+    daylight-saving gap would lose an hour).
+    """
+    t = _col(ts)
+    return (F.unix_date(F.to_date(t)).cast("bigint") * 86_400_000_000
+            + (F.hour(t) * 3600 + F.minute(t) * 60).cast("bigint") * 1_000_000
+            + (F.date_part(F.lit("SECOND"), t) * 1_000_000).cast("bigint"))
+
+
 def whole_seconds_between(start: str | Column, end: str | Column) -> Column:
     """Whole seconds from ``start`` to ``end``, truncated toward zero."""
-    return F.timestamp_diff("SECOND", _col(start), _col(end))
+    return truncated_div(epoch_micros(end) - epoch_micros(start), 1_000_000)
 
 
 def truncated_div(c: str | Column, divisor: int) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from contrail.functions.columns import epoch_micros
 from contrail.operators.numbering import number_rows
 
 
@@ -91,9 +92,10 @@ def _is_text(dt: T.DataType) -> bool:
 
 
 def _numeric_value(c: str, dt: T.DataType) -> Column:
-    if isinstance(dt, (T.TimestampType, T.TimestampNTZType)):
-        epoch = F.lit("1970-01-01 00:00:00").cast(dt)
-        return (F.timestamp_diff("MICROSECOND", epoch, F.col(c)) / 1e6).cast("double")
+    if isinstance(dt, T.TimestampNTZType):
+        return (epoch_micros(c) / 1e6).cast("double")
+    if isinstance(dt, T.TimestampType):
+        return (F.unix_micros(F.col(c)) / 1e6).cast("double")
     if isinstance(dt, T.DateType):
         return (F.datediff(F.col(c), F.lit("1970-01-01").cast("date")) * 86400.0).cast("double")
     return F.col(c).cast("double")
