@@ -1,11 +1,13 @@
 """Per-aircraft reports: utilisation, attribute conflicts, rotations,
 turnarounds and overlapping flights.
 
-Consecutive flights of an aircraft are paired with ``lag`` over a window
-partitioned by ``icao24``; one aircraft flies a bounded number of flights
-per day, so these partitions stay small even when the input is huge.
-Overlapping pairs are found without comparing all pairs of an aircraft:
-each flight looks only at the later flights that start before it ends.
+Flights of one aircraft are ordered by (first_seen, last_seen, id).  No
+window here spans all flights of an aircraft: ordering work is split by
+aircraft and day, and a small table with one row per aircraft and day
+carries counts across days.  A very busy aircraft is therefore spread over
+many tasks, and pairs are found with equi-joins on positions, whose output
+grows with the number of pairs reported, never with the square of an
+aircraft's flights.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 
 from contrail.functions.columns import truncated_div, whole_seconds_between
 
-_ORDER = ["first_seen", "last_seen", "id"]
+_FLIGHT = ["id", "first_seen", "last_seen"]
 
 
 def aircraft_utilisation(strict: DataFrame) -> DataFrame:
@@ -24,10 +26,10 @@ def aircraft_utilisation(strict: DataFrame) -> DataFrame:
     The airport sets are bounded by the number of airports, so collecting
     them per group is safe even for a very busy aircraft.
     """
-    hours = F.sum(F.when(F.col("flight_duration_sec") >= 0, F.col("flight_duration_sec")))
+    sec = F.sum(F.when(F.col("flight_duration_sec") >= 0, F.col("flight_duration_sec")))
     agg = strict.groupBy("icao24", "year", "month").agg(
         F.count("*").alias("flights"),
-        hours.alias("sec"),
+        sec.alias("sec"),
         F.collect_set("adep").alias("deps"),
         F.collect_set("ades").alias("arrs"))
     return agg.select(
@@ -47,12 +49,44 @@ def aircraft_attribute_conflicts(raw: DataFrame) -> DataFrame:
         F.col("flights").cast("bigint"))
 
 
+def running_starts(events: DataFrame) -> DataFrame:
+    """For each event, the number of flight starts of its aircraft before it.
+
+    ``events`` has ``icao24``, a time ``t``, ``kind`` (1 for a flight start,
+    0 for a query point) and tie-breaking ``last_seen`` and ``id``; a query
+    point sorts before starts at the same instant.  The count is summed per
+    (aircraft, day) and offset by the starts of earlier days, taken from a
+    table with one row per aircraft and day.
+    """
+    day = F.to_date("t")
+    ev = events.withColumn("_day", day)
+    order = [F.col("t"), F.col("kind"), F.col("last_seen"), F.col("id")]
+    local_w = Window.partitionBy("icao24", "_day").orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    local = ev.withColumn("_local", F.sum("kind").over(local_w))
+    per_day = ev.groupBy("icao24", "_day").agg(F.sum("kind").alias("_n"))
+    before_w = Window.partitionBy("icao24").orderBy("_day").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = per_day.select("icao24", "_day",
+                             F.coalesce(F.sum("_n").over(before_w), F.lit(0)).alias("_before"))
+    return (local.join(offsets, ["icao24", "_day"])
+            .withColumn("started", F.col("_before") + F.col("_local"))
+            .drop("_day", "_local", "_before"))
+
+
+def flight_positions(strict: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Each flight with ``pos``, its 1-based place among its aircraft's flights."""
+    cols = ["icao24", *_FLIGHT, *(extra or [])]
+    starts = strict.select(*cols, F.col("first_seen").alias("t"), F.lit(1).alias("kind"))
+    return running_starts(starts).withColumnRenamed("started", "pos").drop("t", "kind")
+
+
 def consecutive_flights(strict: DataFrame) -> DataFrame:
-    """Pairs of consecutive flights of each aircraft, by start, end and id."""
-    w = Window.partitionBy("icao24").orderBy(*_ORDER)
-    cols = ["id", "first_seen", "last_seen", "adep", "ades"]
-    prev = strict.select("icao24", *cols, *[F.lag(c).over(w).alias(f"prev_{c}") for c in cols])
-    return prev.where(F.col("prev_first_seen").isNotNull())
+    """Pairs of consecutive flights of each aircraft, joined on position."""
+    pos = flight_positions(strict, ["adep", "ades"])
+    prev = pos.select("icao24", (F.col("pos") + 1).alias("pos"),
+                      *[F.col(c).alias(f"prev_{c}") for c in [*_FLIGHT, "adep", "ades"]])
+    return pos.join(prev, ["icao24", "pos"])
 
 
 def aircraft_rotation_breaks(strict: DataFrame) -> DataFrame:
@@ -66,6 +100,9 @@ def aircraft_rotation_breaks(strict: DataFrame) -> DataFrame:
 
 
 def turnaround_times(strict: DataFrame) -> DataFrame:
+    """Ground minutes between arrival and the next departure from the same
+    airport, per airport; ``percentile`` memory is bounded by distinct
+    ground times."""
     pairs = consecutive_flights(strict).where(F.col("adep") == F.col("prev_ades"))
     ground = truncated_div(whole_seconds_between("prev_last_seen", "first_seen"), 60)
     rows = pairs.select(F.col("prev_ades").alias("airport_code"), ground.alias("g"))
@@ -83,51 +120,32 @@ _BLOCK = 1024
 def overlapping_aircraft_flights(strict: DataFrame) -> DataFrame:
     """Pairs of flights of one aircraft whose observed spans overlap.
 
-    Flights of an aircraft are numbered in (first_seen, last_seen, id) order.
     A flight overlaps exactly the later flights that start before it ends,
-    and those form a run of positions right after it.  A running count of
-    flight starts, interleaved with each flight's end, gives the last
-    position of that run; the partners are then found by an equi-join on
-    position, so the work grows with the number of overlapping pairs, not
-    with the square of an aircraft's flights.
+    and those sit in a run of positions right after it.  The number of starts
+    before each flight's end gives the last position of that run; partners
+    are then fetched by position.
     """
-    rows = strict.where(F.col("last_seen") >= F.col("first_seen")).select(
-        "icao24", "id", "first_seen", "last_seen")
-    w = Window.partitionBy("icao24").orderBy(*_ORDER)
-    numbered = rows.withColumn("pos", F.row_number().over(w))
-    # Events: each flight's start (kind 1) and each flight's end (kind 0).  An
-    # end sorts before starts at the same instant, so the running count at an
-    # end is the number of flights starting strictly before it.
-    starts = numbered.select("icao24", F.col("first_seen").alias("t"), F.lit(1).alias("kind"),
-                             F.lit(None).cast("bigint").alias("q_id"),
-                             F.lit(None).cast("timestamp_ntz").alias("q_first"),
-                             F.lit(None).cast("timestamp_ntz").alias("q_last"))
-    ends = numbered.select("icao24", F.col("last_seen").alias("t"), F.lit(0).alias("kind"),
-                           F.col("id").alias("q_id"), F.col("first_seen").alias("q_first"),
-                           F.col("last_seen").alias("q_last"))
-    ev = Window.partitionBy("icao24").orderBy("t", "kind").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    counted = (starts.unionByName(ends)
-               .withColumn("started", F.sum("kind").over(ev))
-               .where(F.col("kind") == 0)
-               .select("icao24", F.col("q_id").alias("id"), F.col("q_first").alias("first_seen"),
-                       F.col("q_last").alias("last_seen"), F.col("started").alias("last_pos")))
-    spans = numbered.join(counted, ["icao24", "id", "first_seen", "last_seen"]).where(
-        F.col("last_pos") > F.col("pos"))
+    rows = strict.where(F.col("last_seen") >= F.col("first_seen")).select("icao24", *_FLIGHT)
+    starts = rows.select("icao24", *_FLIGHT, F.col("first_seen").alias("t"), F.lit(1).alias("kind"))
+    ends = rows.select("icao24", *_FLIGHT, F.col("last_seen").alias("t"), F.lit(0).alias("kind"))
+    counted = running_starts(starts.unionByName(ends))
+    pos = counted.where(F.col("kind") == 1).select("icao24", *_FLIGHT, F.col("started").alias("pos"))
+    last = counted.where(F.col("kind") == 0).select("icao24", *_FLIGHT,
+                                                     F.col("started").alias("last_pos"))
+    spans = pos.join(last, ["icao24", *_FLIGHT]).where(F.col("last_pos") > F.col("pos"))
     blocks = spans.select(
-        "icao24", "id", "first_seen", "last_seen", "pos", "last_pos",
+        "icao24", *_FLIGHT, "last_pos",
         F.explode(F.sequence(F.col("pos") + 1, F.col("last_pos"), F.lit(_BLOCK))).alias("b0"))
     partners = blocks.select(
-        "icao24", "id", "first_seen", "last_seen",
+        "icao24", *_FLIGHT,
         F.explode(F.sequence(F.col("b0"),
-                             F.least(F.col("b0") + _BLOCK - 1, F.col("last_pos")))).alias("pos2"))
-    other = numbered.select("icao24", F.col("pos").alias("pos2"),
-                            F.col("id").alias("second_id"),
-                            F.col("first_seen").alias("second_first_seen"),
-                            F.col("last_seen").alias("second_last_seen"))
-    pairs = partners.join(other, ["icao24", "pos2"])
-    pairs = pairs.where((F.col("first_seen") < F.col("second_last_seen"))
-                        & (F.col("second_first_seen") < F.col("last_seen")))
+                             F.least(F.col("b0") + _BLOCK - 1, F.col("last_pos")))).alias("pos"))
+    other = pos.select("icao24", "pos", F.col("id").alias("second_id"),
+                       F.col("first_seen").alias("second_first_seen"),
+                       F.col("last_seen").alias("second_last_seen"))
+    pairs = partners.join(other, ["icao24", "pos"]).where(
+        (F.col("first_seen") < F.col("second_last_seen"))
+        & (F.col("second_first_seen") < F.col("last_seen")))
     overlap = whole_seconds_between("second_first_seen", F.least("last_seen", "second_last_seen"))
     return pairs.select(
         "icao24", F.col("id").alias("first_id"), F.col("first_seen").alias("first_first_seen"),

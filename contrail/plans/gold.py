@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail import schemas as S
 from contrail.operators import quality
 from contrail.operators.model import StarSchema
 from contrail.plans.inputs import Inputs
