@@ -84,6 +84,18 @@ def great_circle_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> C
     return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(h))
 
 
+def descending_text_key(c: str | Column) -> Column:
+    """Text whose ascending order is the descending order of ``c``.
+
+    The UTF-8 bytes of ``c`` (the order Spark compares strings in) are written
+    as hex digits, each digit is replaced by 15 minus itself, and a 'G' is
+    appended.  The terminator sorts above every digit, so a string sorts
+    after its own extensions, as descending order requires.
+    """
+    digits = F.hex(F.encode(_col(c), "UTF-8"))
+    return F.concat(F.translate(digits, "0123456789ABCDEF", "FEDCBA9876543210"), F.lit("G"))
+
+
 def nulls_last_key(columns: list[str | Column]) -> list[Column]:
     """Fields that order rows by ``columns`` ascending with NULLs last.
 

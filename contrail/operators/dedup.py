@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contrail.functions.columns import nulls_last_key
+from contrail.functions.columns import descending_text_key, nulls_last_key
 
 ROW_TAG = "_row_tag"
 
@@ -31,20 +31,19 @@ def keep_preferred(df: DataFrame, keys: list[str], prefer_greatest: str,
                    order_by: list[str | Column]) -> DataFrame:
     """Keep one row per ``keys``.
 
-    The kept row has the greatest ``prefer_greatest`` value; among those, the
+    The kept row has the greatest ``prefer_greatest`` text; among those, the
     row smallest by ``order_by`` (ascending, NULLs last).  Keys compare NULL
-    as equal to NULL.  Two aggregations do the work: first per
-    (key, preferred value) the smallest row, then per key the row with the
-    greatest preferred value.  Both combine partial results before the
-    shuffle, so a hot key costs no more than a cold one.
+    as equal to NULL.  One aggregation takes the smallest row under an
+    ordering whose first field sorts the preferred column descending, so
+    partial results combine before the single shuffle and a hot key costs no
+    more than a cold one.
     """
     columns = df.columns
+    preferred = F.col(prefer_greatest)
+    ordering = [preferred.isNull().alias("pn"), descending_text_key(preferred).alias("pv"),
+                *nulls_last_key(order_by)]
     row = F.struct(*[F.col(c) for c in columns]).alias("row")
-    best = (df.groupBy(*keys, prefer_greatest)
-            .agg(F.min(F.struct(*nulls_last_key(order_by), row)).alias("best")))
-    picked = (best.groupBy(*keys)
-              .agg(F.max(F.struct(F.col(prefer_greatest).alias("p"),
-                                  F.col("best.row").alias("row"))).alias("pick")))
+    picked = df.groupBy(*keys).agg(F.min(F.struct(*ordering, row)).alias("pick"))
     return picked.select(*[F.col(f"pick.row.{c}").alias(c) for c in columns])
 
 

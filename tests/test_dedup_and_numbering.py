@@ -56,3 +56,11 @@ def test_numbering_independent_of_partition_count(spark):
         out = number_rows_distributed(df.repartition(parts), [F.col("v").desc()], "n", start=0)
         got = {r["v"]: r["n"] for r in out.collect()}
         assert got == {v: i for i, v in enumerate(sorted(got, reverse=True))}
+
+
+def test_descending_text_key_reverses_order(spark):
+    from contrail.functions.columns import descending_text_key
+    words = ["v1.3", "v1", "v1.2", "", "é", "v10", "z", "a b"]
+    df = spark.createDataFrame([(w,) for w in words], "w string")
+    got = [r["w"] for r in df.orderBy(descending_text_key("w")).collect()]
+    assert got == sorted(words, key=lambda w: w.encode("utf-8"), reverse=True)
