@@ -104,27 +104,35 @@ def _numeric_value(c: str, dt: T.DataType) -> Column:
 def exact_quantiles(pairs: DataFrame, quantiles: list[float]) -> DataFrame:
     """Exact quantiles per ``column_name`` of ``x`` by linear interpolation.
 
-    The value at quantile q sits at position q * (n - 1) of the sorted values.
-    Rows are numbered in one global sort (range-partitioned, so no group is
-    held in one task or in memory); only the rows at the needed positions are
-    kept and interpolated.
+    The value at quantile q sits at position q * (n - 1) of a column's sorted
+    values.  All values are numbered in one global sort by (column, value)
+    (range-partitioned, so no column is held in one task or in memory); a
+    column's positions start after the values of the columns before it.  Only
+    the rows at the needed positions are kept, by a join with a table of a
+    few rows per column, and interpolated.
     """
-    sizes = pairs.groupBy("column_name").agg(F.count("*").alias("n"))
+    spark = pairs.sparkSession
+    # One row per column: small enough to bring to the driver.
+    sizes = sorted((r["column_name"], r["n"]) for r in
+                   pairs.groupBy("column_name").agg(F.count("*").alias("n")).collect())
+    wanted_rows, start = [], 0
+    for name, n in sizes:
+        for i, q in enumerate(quantiles):
+            h = q * (n - 1)
+            lo, hi = int(h // 1), int(-(-h // 1))
+            wanted_rows += [(name, i, h - lo, start + lo, "lo"), (name, i, h - lo, start + hi, "hi")]
+        start += n
+    wanted = spark.createDataFrame(
+        wanted_rows, "column_name string, qi int, frac double, g bigint, side string")
     numbered = number_rows(pairs.select("column_name", "x"),
                            [F.col("column_name").asc(), F.col("x").asc()], "g", 0, "bigint")
-    firsts = numbered.groupBy("column_name").agg(F.min("g").alias("g0"))
-    pos = numbered.join(F.broadcast(firsts), "column_name").select(
-        "column_name", "x", (F.col("g") - F.col("g0")).alias("k"))
-    wanted = sizes.select("column_name", "n", F.explode(F.array(*[
-        F.struct(F.lit(i).alias("qi"), (F.lit(q) * (F.col("n") - 1)).alias("h"))
-        for i, q in enumerate(quantiles)])).alias("w")).select("column_name", "n", "w.*")
-    wanted = wanted.select("column_name", "qi", "h", F.floor("h").cast("bigint").alias("lo"),
-                           F.ceil("h").cast("bigint").alias("hi"))
-    lo = pos.select("column_name", F.col("k").alias("lo"), F.col("x").alias("x_lo"))
-    hi = pos.select("column_name", F.col("k").alias("hi"), F.col("x").alias("x_hi"))
-    j = wanted.join(lo, ["column_name", "lo"]).join(hi, ["column_name", "hi"])
-    value = F.col("x_lo") + (F.col("h") - F.col("lo")) * (F.col("x_hi") - F.col("x_lo"))
-    return j.groupBy("column_name").pivot("qi", list(range(len(quantiles)))).agg(F.first(value))
+    hits = numbered.join(F.broadcast(wanted), ["column_name", "g"])
+    ends = hits.groupBy("column_name", "qi").agg(
+        F.first("frac").alias("frac"),
+        F.max(F.when(F.col("side") == "lo", F.col("x"))).alias("x_lo"),
+        F.max(F.when(F.col("side") == "hi", F.col("x"))).alias("x_hi"))
+    value = F.col("x_lo") + F.col("frac") * (F.col("x_hi") - F.col("x_lo"))
+    return ends.groupBy("column_name").pivot("qi", list(range(len(quantiles)))).agg(F.first(value))
 
 
 def describe_all(df: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall-clock, adaptive execution with skew
-# splitting, and no web UI.
+# splitting, no web UI, and cleanup of checkpoints the session made.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -16,6 +16,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
     "spark.ui.enabled": "false",
+    # Remove a job's checkpoint files once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
