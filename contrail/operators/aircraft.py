@@ -151,3 +151,18 @@ def overlapping_aircraft_flights(strict: DataFrame) -> DataFrame:
         "icao24", F.col("id").alias("first_id"), F.col("first_seen").alias("first_first_seen"),
         F.col("last_seen").alias("first_last_seen"), "second_id", "second_first_seen",
         "second_last_seen", overlap.alias("overlap_seconds"))
+
+
+def aircraft_daily_positions(strict: DataFrame) -> DataFrame:
+    """Where each aircraft ends each day: the destination of its last flight
+    starting that day, in (first_seen, last_seen, id) order.
+
+    One aggregation per (aircraft, day) keeps the greatest flight, combining
+    partial results before the shuffle.
+    """
+    last = F.max(F.struct("first_seen", "last_seen", "id", "ades"))
+    agg = strict.groupBy("icao24", F.to_date("first_seen").alias("date")).agg(
+        F.count("*").alias("flights"), last.alias("f"))
+    return agg.select("icao24", "date", F.col("flights").cast("bigint"),
+                      F.col("f.id").alias("last_id"), F.col("f.ades").alias("end_airport"),
+                      F.col("f.last_seen").alias("last_seen"))

@@ -47,8 +47,9 @@ def new_rows(staged: DataFrame, target: DataFrame, ds: str | None = None) -> Dat
     if ds is not None:
         staged = staged.where(day_filter(ds))
         target = target.where(first_seen_in_day(ds))
+    # Distinct keys: a key repeated many times in the target joins as one row.
     keys = target.select(*S.MERGE_KEY).where(
-        F.col("icao24").isNotNull() & F.col("first_seen").isNotNull())
+        F.col("icao24").isNotNull() & F.col("first_seen").isNotNull()).distinct()
     cond = (staged["icao24"] == keys["icao24"]) & (staged["first_seen"] == keys["first_seen"])
     return staged.join(keys, cond, "left_anti").select(*S.WAREHOUSE_FLIGHT_COLUMNS)
 

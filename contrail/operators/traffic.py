@@ -164,3 +164,19 @@ def country_pair_traffic(strict: DataFrame, airports: DataFrame) -> DataFrame:
 def repeated_flight_ids(strict: DataFrame) -> DataFrame:
     return (strict.groupBy("id").agg(F.count("*").cast("bigint").alias("rows"))
             .where(F.col("rows") > 1))
+
+
+def operator_monthly_activity(strict: DataFrame) -> DataFrame:
+    """Flights, aircraft, airports served and airborne hours per operator and
+    month.  Airport sets are bounded by the number of airports."""
+    rows = strict.where(F.col("icao_operator") != "")
+    sec = F.sum(F.when(F.col("flight_duration_sec") >= 0, F.col("flight_duration_sec")))
+    agg = rows.groupBy("icao_operator", "year", "month").agg(
+        F.count("*").alias("flights"), F.count_distinct("icao24").alias("aircraft"),
+        F.collect_set("adep").alias("deps"), F.collect_set("ades").alias("arrs"),
+        sec.alias("sec"))
+    return agg.select(
+        "icao_operator", "year", "month", F.col("flights").cast("bigint"),
+        F.col("aircraft").cast("bigint"),
+        F.size(F.array_union("deps", "arrs")).cast("bigint").alias("airports"),
+        (F.coalesce(F.col("sec"), F.lit(0)) / 3600.0).alias("block_hours"))

@@ -229,3 +229,39 @@ FROM f a JOIN f b ON a.icao24 = b.icao24
   AND (a.first_seen, a.last_seen, a.id) < (b.first_seen, b.last_seen, b.id)
 WHERE a.first_seen < b.last_seen AND b.first_seen < a.last_seen
 """)
+
+
+def operator_monthly_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Flights, aircraft, airports served and airborne hours per operator and month."""
+    return traffic.operator_monthly_activity(Inputs(spark, root).strict)
+
+
+OPERATOR_MONTHLY_ACTIVITY_SQL = over_strict("""
+, f AS (SELECT * FROM strict WHERE icao_operator <> ''),
+u AS (SELECT icao_operator, year, month, count(*)::BIGINT AS flights,
+        count(DISTINCT icao24)::BIGINT AS aircraft,
+        coalesce(sum(CASE WHEN flight_duration_sec >= 0 THEN flight_duration_sec END), 0) / 3600.0
+          AS block_hours
+      FROM f GROUP BY ALL),
+c AS (SELECT icao_operator, year, month, count(DISTINCT code)::BIGINT AS airports FROM (
+        SELECT icao_operator, year, month, adep AS code FROM f
+        UNION ALL SELECT icao_operator, year, month, ades FROM f) GROUP BY ALL)
+SELECT icao_operator, year, month, flights, aircraft, airports, block_hours::DOUBLE AS block_hours
+FROM u JOIN c USING (icao_operator, year, month)
+""")
+
+
+def aircraft_daily_positions(spark: SparkSession, root: str) -> DataFrame:
+    """The airport where each aircraft ends each day it flies."""
+    return aircraft.aircraft_daily_positions(Inputs(spark, root).strict)
+
+
+AIRCRAFT_DAILY_POSITIONS_SQL = over_strict("""
+SELECT icao24, date, flights, last_id, end_airport, last_seen FROM (
+  SELECT icao24, CAST(first_seen AS DATE) AS date, id AS last_id, ades AS end_airport, last_seen,
+    count(*) OVER (PARTITION BY icao24, CAST(first_seen AS DATE))::BIGINT AS flights,
+    row_number() OVER (PARTITION BY icao24, CAST(first_seen AS DATE)
+                       ORDER BY first_seen DESC, last_seen DESC, id DESC) AS rn
+  FROM strict)
+WHERE rn = 1
+""")
