@@ -33,9 +33,17 @@ def schema_report(df: DataFrame) -> DataFrame:
         for i, f in enumerate(fields)])))
 
 
+def _missing(field: T.StructField) -> Column:
+    """NULL, and for floating-point columns also NaN, counts as missing."""
+    c = F.col(field.name)
+    if isinstance(field.dataType, (T.FloatType, T.DoubleType)):
+        return c.isNull() | F.isnan(c)
+    return c.isNull()
+
+
 def null_fractions(df: DataFrame) -> DataFrame:
     agg = df.agg(F.count("*").alias("__n"),
-                 *[F.count_if(F.col(c).isNull()).alias(f"c{i}") for i, c in enumerate(df.columns)])
+                 *[F.count_if(_missing(f)).alias(f"c{i}") for i, f in enumerate(df.schema.fields)])
     return agg.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("column_name"),
                  (F.col(f"c{i}") / F.col("__n")).cast("double").alias("null_fraction"))
@@ -44,6 +52,8 @@ def null_fractions(df: DataFrame) -> DataFrame:
 
 def _as_text(df: DataFrame, columns: list[str]) -> DataFrame:
     """(column_name, value) pairs of the non-null values, values as text."""
+    if not columns:
+        return df.sparkSession.createDataFrame([], "column_name string, value string")
     pairs = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
         for c in columns])).alias("p")).select("p.*")
@@ -135,13 +145,15 @@ def exact_quantiles(pairs: DataFrame, quantiles: list[float]) -> DataFrame:
     return ends.groupBy("column_name").pivot("qi", list(range(len(quantiles)))).agg(F.first(value))
 
 
-def describe_all(df: DataFrame) -> DataFrame:
+def describe_all(df: DataFrame, approximate: bool = False, accuracy: int = 10_000) -> DataFrame:
     """Summary statistics per column, as a data-frame describe over all columns.
 
     Text columns: count, unique, top (most frequent, ties to the smallest
     value) and freq.  Other columns, as doubles (timestamps as seconds since
     1970-01-01): count, mean, std (sample; none for timestamps), min,
-    quartiles by linear interpolation, and max.
+    quartiles by linear interpolation, and max.  With ``approximate``, the
+    quartiles come from ``percentile_approx`` (one mergeable summary per
+    column, rank error about 1/accuracy) instead of one global sort.
     """
     text = [f.name for f in df.schema.fields if _is_text(f.dataType)]
     nums = [f for f in df.schema.fields if not _is_text(f.dataType)]
@@ -171,9 +183,15 @@ def describe_all(df: DataFrame) -> DataFrame:
             F.avg("x").alias("mean"),
             F.when(~F.first("is_time"), F.stddev_samp("x")).alias("std"),
             F.min("x").alias("min"), F.max("x").alias("max"))
-        qs = exact_quantiles(pairs.select("column_name", "x"), [0.25, 0.5, 0.75])
-        qs = qs.select("column_name", F.col("0").alias("p25"), F.col("1").alias("p50"),
-                       F.col("2").alias("p75"))
+        if approximate:
+            q = F.percentile_approx("x", [0.25, 0.5, 0.75], accuracy)
+            qs = pairs.groupBy("column_name").agg(q.alias("q")).select(
+                "column_name", F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"),
+                F.col("q")[2].alias("p75"))
+        else:
+            qs = exact_quantiles(pairs.select("column_name", "x"), [0.25, 0.5, 0.75])
+            qs = qs.select("column_name", F.col("0").alias("p25"), F.col("1").alias("p50"),
+                           F.col("2").alias("p75"))
         num_stats = moments.join(qs, "column_name", "left").select(
             "column_name", "mean", "std", "min", "p25", "p50", "p75", "max")
     else:

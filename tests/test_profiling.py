@@ -54,3 +54,26 @@ def test_null_fractions_and_schema(spark):
     assert nulls == {"a": 0.5, "b": 0.5}
     schema = [tuple(r) for r in profiling.schema_report(df).collect()]
     assert schema == [(1, "a", "bigint", 1), (2, "b", "string", 1)]
+
+
+def test_nan_counts_as_missing(spark):
+    df = spark.createDataFrame([(1.0,), (float("nan"),), (None,), (2.0,)], "x double")
+    got = profiling.null_fractions(df).first()
+    assert got["null_fraction"] == 0.5
+
+
+def test_approximate_describe_close_to_exact(spark):
+    df = spark.range(0, 10001).select(F.col("id").alias("x"))
+    exact = profiling.describe_all(df).first()
+    approx = profiling.describe_all(df, approximate=True).first()
+    assert exact["p50"] == 5000.0
+    assert abs(approx["p50"] - exact["p50"]) <= 10 and abs(approx["p75"] - exact["p75"]) <= 10
+
+
+def test_footer_columns(spark, tmp_path):
+    from contrail.sources.files import footer_columns
+    a, b = str(tmp_path / "a"), str(tmp_path / "b")
+    spark.createDataFrame([(1, "x")], "id bigint, first_seen string").write.parquet(a)
+    spark.createDataFrame([(1,)], "id bigint").write.parquet(b)
+    got = {r["file_path"]: list(r["schema_columns"]) for r in footer_columns(spark, [a, b]).collect()}
+    assert got == {a: ["id", "first_seen"], b: ["id"]}
