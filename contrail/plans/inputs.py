@@ -17,10 +17,10 @@ from contrail.sources import tables
 class Inputs:
     """The input tables of ``root`` and the layers derived from them.
 
-    Strict silver and the star schema feed many reports, so they are
-    checkpointed (written to the shared checkpoint folder) once per
-    ``Inputs``; this also cuts their lineage, so a lost executor recomputes
-    from the checkpoint rather than from the raw scan.
+    The star schema is built by several jobs over strict silver, so for it
+    strict silver is checkpointed (written to the shared checkpoint folder)
+    once per ``Inputs``; this also cuts the lineage, so a lost executor
+    recomputes from the checkpoint rather than from the raw scan.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -45,8 +45,14 @@ class Inputs:
 
     @cached_property
     def strict(self) -> DataFrame:
+        """Strict silver as a plan; within one query Spark reuses its shuffle."""
+        return cleaning.clean_strict(self.flights)
+
+    @cached_property
+    def shared_strict(self) -> DataFrame:
+        """Strict silver written once, for the several jobs of the star schema."""
         ensure_checkpoint_dir(self.spark)
-        return cleaning.clean_strict(self.flights).checkpoint(eager=True)
+        return self.strict.checkpoint(eager=True)
 
     @cached_property
     def airports(self) -> DataFrame:
@@ -58,15 +64,15 @@ class Inputs:
 
     @cached_property
     def dim_airline(self) -> DataFrame:
-        return model.dim_airline(self.strict)
+        return model.dim_airline(self.shared_strict)
 
     @cached_property
     def dim_aircraft(self) -> DataFrame:
-        return model.dim_aircraft(self.strict)
+        return model.dim_aircraft(self.shared_strict)
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        return model.dim_date(self.strict)
+        return model.dim_date(self.shared_strict)
 
     def fact(self, airports: bool = False, airlines: bool = False,
              aircraft: bool = False) -> DataFrame:
@@ -76,7 +82,7 @@ class Inputs:
         that need a few keys skip building the other dimensions.
         """
         return model.fact_flights(
-            self.strict,
+            self.shared_strict,
             self.dim_airport if airports else None,
             self.dim_airline if airlines else None,
             self.dim_aircraft if aircraft else None)
