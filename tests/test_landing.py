@@ -36,7 +36,7 @@ def test_missing_month_stops_landing(spark, tmp_path):
         ingest.run_ingest(spark, flights, manifest, 2024, str(tmp_path / "bronze"))
 
 
-def test_verdicts_and_error_after_landing(spark, tmp_path):
+def test_statuses_and_error_after_landing(spark, tmp_path):
     entries = [(f"f{m:02d}", m, FULL) for m in range(1, 13)]
     entries[2] = ("f03", 3, [c for c in FULL if c != "first_seen"])
     manifest = _manifest(spark, entries)

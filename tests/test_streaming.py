@@ -33,9 +33,9 @@ def test_landing_stream_restart_lands_each_file_once(spark, tmp_path):
     counts = {r["source_file"]: r["count"] for r in
               ingest.read_bronze(spark, bronze).groupBy("source_file").count().collect()}
     assert counts == {"a": 3, "c": 4}
-    verdicts = {r["file_path"]: r["status"] for r in
+    statuses = {r["file_path"]: r["status"] for r in
                 stream_landing.landing_report(spark, manifest, report).collect()}
-    assert verdicts == {"a": "landed", "b": "skipped", "c": "landed"}
+    assert statuses == {"a": "landed", "b": "skipped", "c": "landed"}
 
 
 def test_merge_stream_adds_each_new_key_once(spark, tmp_path):
