@@ -54,9 +54,11 @@ def write_table(df: DataFrame, path: str) -> None:
 
 def write_csv(df: DataFrame, path: str) -> None:
     """CSV with a header; fields with commas or quotes are quoted, inner
-    quotes doubled."""
+    quotes doubled, and surrounding spaces kept (the writer trims them by
+    default)."""
     (df.write.mode("overwrite").option("header", "true").option("escape", '"')
-     .option("quoteAll", "false").csv(path))
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+     .csv(path))
 
 
 def warehouse_table(database: str, name: str) -> str:
