@@ -3,8 +3,8 @@ turnarounds and overlapping flights.
 
 Flights of one aircraft are ordered by (first_seen, last_seen, id).  No
 window here spans all flights of an aircraft: ordering work is split by
-aircraft and day, and a small table with one row per aircraft and day
-carries counts across days.  A very busy aircraft is therefore spread over
+aircraft and hour, and a small table with one row per aircraft and hour
+carries counts across hours.  A very busy aircraft is therefore spread over
 many tasks, and pairs are found with equi-joins on positions, whose output
 grows with the number of pairs reported, never with the square of an
 aircraft's flights.
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from contrail.functions.columns import truncated_div, whole_seconds_between
+from contrail.functions.columns import epoch_micros, truncated_div, whole_seconds_between
 
 _FLIGHT = ["id", "first_seen", "last_seen"]
 
@@ -55,23 +55,24 @@ def running_starts(events: DataFrame) -> DataFrame:
     ``events`` has ``icao24``, a time ``t``, ``kind`` (1 for a flight start,
     0 for a query point) and tie-breaking ``last_seen`` and ``id``; a query
     point sorts before starts at the same instant.  The count is summed per
-    (aircraft, day) and offset by the starts of earlier days, taken from a
-    table with one row per aircraft and day.
+    (aircraft, hour) and offset by the starts of earlier hours, taken from a
+    table with one row per aircraft and hour (at most 8,784 a year for any
+    aircraft).
     """
-    day = F.to_date("t")
-    ev = events.withColumn("_day", day)
+    # Wall-clock hour number, independent of the session time zone.
+    ev = events.withColumn("_hour", truncated_div(epoch_micros("t"), 3_600_000_000))
     order = [F.col("t"), F.col("kind"), F.col("last_seen"), F.col("id")]
-    local_w = Window.partitionBy("icao24", "_day").orderBy(*order).rowsBetween(
+    local_w = Window.partitionBy("icao24", "_hour").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     local = ev.withColumn("_local", F.sum("kind").over(local_w))
-    per_day = ev.groupBy("icao24", "_day").agg(F.sum("kind").alias("_n"))
-    before_w = Window.partitionBy("icao24").orderBy("_day").rowsBetween(
+    per_day = ev.groupBy("icao24", "_hour").agg(F.sum("kind").alias("_n"))
+    before_w = Window.partitionBy("icao24").orderBy("_hour").rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = per_day.select("icao24", "_day",
+    offsets = per_day.select("icao24", "_hour",
                              F.coalesce(F.sum("_n").over(before_w), F.lit(0)).alias("_before"))
-    return (local.join(offsets, ["icao24", "_day"])
+    return (local.join(offsets, ["icao24", "_hour"])
             .withColumn("started", F.col("_before") + F.col("_local"))
-            .drop("_day", "_local", "_before"))
+            .drop("_hour", "_local", "_before"))
 
 
 def flight_positions(strict: DataFrame, extra: list[str] | None = None) -> DataFrame:

@@ -68,3 +68,18 @@ def test_rotation_breaks_and_turnarounds(spark):
     turns = aircraft.turnaround_times(df).collect()
     assert [(r["airport_code"], r["turnarounds"], r["median_ground_minutes"]) for r in turns] == [
         ("BBB", 1, 60.0)]
+
+
+def test_pairs_do_not_depend_on_time_zone_or_partitions(spark):
+    rows = _fleet(11, 80)
+    expected = _brute_overlaps(rows)
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone, parts in (("America/New_York", 1), ("Europe/Berlin", 5), ("UTC", 13)):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            df = spark.createDataFrame(rows, SCHEMA).repartition(parts)
+            got = {(r["icao24"], r["first_id"], r["second_id"], r["overlap_seconds"])
+                   for r in aircraft.overlapping_aircraft_flights(df).collect()}
+            assert got == expected
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)

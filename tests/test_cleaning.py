@@ -126,3 +126,18 @@ def test_funnel_counts(spark):
             .collect()]
     assert rows == [("raw", 4), ("basic", 3), ("required", 3), ("no_self_loops", 2),
                     ("deduplicated", 1)]
+
+
+def test_strict_silver_independent_of_partitions_and_zone(spark, data_root):
+    from contrail.sources import tables
+    flights = tables.flight_list(spark, f"{data_root}/odd")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = []
+        for zone, parts in (("UTC", 1), ("Europe/Berlin", 7), ("Asia/Kolkata", 16)):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            rows = cleaning.clean_strict(flights.repartition(parts)).collect()
+            results.append(sorted((tuple(r) for r in rows), key=repr))
+        assert results[0] == results[1] == results[2]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)

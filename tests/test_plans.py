@@ -37,3 +37,16 @@ def test_day_merge_pushes_time_range_into_target_scan(spark, data_root):
     plan = _plan(merge.new_rows(staged, target, "2024-07-15"))
     assert "GreaterThanOrEqual(first_seen,2024-07-15T00:00)" in plan
     assert "LessThan(first_seen,2024-07-16T00:00)" in plan
+
+
+def test_day_filter_prunes_partitions(spark, tmp_path):
+    from contrail.plans import cleaning as clean_jobs
+    from tests.rows import flight, flights_df, ts
+    silver = str(tmp_path / "silver")
+    rows = [flight(id=i, first_seen=ts(f"2024-05-0{d} 10:00:00"),
+                   last_seen=ts(f"2024-05-0{d} 11:00:00")) for i, d in enumerate((1, 2, 3))]
+    clean_jobs.run_clean_basic(flights_df(spark, rows), silver)
+    df = cleaning.filter_day(clean_jobs.read_silver(spark, silver), "2024-05-02")
+    plan = _plan(df)
+    assert "PartitionFilters: [isnotnull(year" in plan and "(day#" in plan
+    assert [r["id"] for r in df.collect()] == [1]
