@@ -79,3 +79,16 @@ def test_rerun_drops_days_removed_from_bronze(spark, tmp_path):
     assert (report.rows_in, report.rows_out) == (2, 2)
     days = {r["day"] for r in cleaning.read_silver(spark, silver).select("day").collect()}
     assert days == {1}
+
+
+def test_monthly_scan_keeps_file_lineage_and_merges_footers(spark, tmp_path):
+    from contrail.sources import files as file_sources
+    paths = file_sources.monthly_file_paths(str(tmp_path), 2024)[:2]
+    flights_df(spark, [flight(id=1)]).drop("source_file").coalesce(1).write.parquet(paths[0])
+    (flights_df(spark, [flight(id=2)]).drop("source_file", "first_seen")
+     .coalesce(1).write.parquet(paths[1]))
+    df = file_sources.scan_monthly_files(spark, paths)
+    got = {r["id"]: (r["source_file"].rsplit("/", 2)[-2], r["first_seen"])
+           for r in df.select("id", "source_file", "first_seen").collect()}
+    assert got == {1: ("flight_list_202401.parquet", ts("2024-05-01 10:00:00")),
+                   2: ("flight_list_202402.parquet", None)}
