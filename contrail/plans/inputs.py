@@ -17,10 +17,11 @@ from contrail.sources import tables
 class Inputs:
     """The input tables of ``root`` and the layers derived from them.
 
-    The star schema is built by several jobs over strict silver, so for it
-    strict silver is checkpointed (written to the shared checkpoint folder)
-    once per ``Inputs``; this also cuts the lineage, so a lost executor
-    recomputes from the checkpoint rather than from the raw scan.
+    The airline and aircraft dimensions are numbered by jobs of their own over
+    strict silver, so when they are needed strict silver is checkpointed
+    (written to the shared checkpoint folder) once per ``Inputs``; this also
+    cuts the lineage, so a lost executor recomputes from the checkpoint rather
+    than from the raw scan.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -72,7 +73,7 @@ class Inputs:
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        return model.dim_date(self.shared_strict)
+        return model.dim_date(self.strict)
 
     def fact(self, airports: bool = False, airlines: bool = False,
              aircraft: bool = False) -> DataFrame:
@@ -81,8 +82,11 @@ class Inputs:
         Key values do not depend on which other keys are present, so reports
         that need a few keys skip building the other dimensions.
         """
+        # The airline and aircraft dimensions run jobs of their own over strict
+        # silver, so with them the shared copy saves recomputing it.
+        base = self.shared_strict if (airlines or aircraft) else self.strict
         return model.fact_flights(
-            self.shared_strict,
+            base,
             self.dim_airport if airports else None,
             self.dim_airline if airlines else None,
             self.dim_aircraft if aircraft else None)
