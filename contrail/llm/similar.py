@@ -32,7 +32,7 @@ from contrail.sources.tables import read_table
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 # Coordinates of a point, members of a box, and sets compared in one go.
-COORDINATES = 32
+COORDINATES = 128
 BOX = 32
 PIECE = 4096
 
@@ -128,16 +128,17 @@ def index_texts(documents: DataFrame, like: Likeness) -> DataFrame:
                 met.add(own)
                 keys.append(meeting_keys(shingles, like).view(np.int64) if new else None)
                 points.append(np.bincount((shingles % np.uint64(COORDINATES)).astype(np.int64),
-                                          minlength=COORDINATES) if new else None)
+                                          minlength=COORDINATES).astype(np.uint32).tobytes()
+                              if new else None)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["key"], pa.array(sizes, pa.int64()),
                  pa.array(ids, pa.int64()), pa.array(keys, pa.list_(pa.int64())),
-                 pa.array(points, pa.list_(pa.int32()))],
+                 pa.array(points, pa.binary())],
                 ["doc_id", "key", "n_shingles", "set_id", "keys", "point"])
 
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "key", "text").mapInArrow(
         indexed, "doc_id long, key long, n_shingles long, set_id long, keys array<long>, "
-                 "point array<int>")
+                 "point binary")
 
 
 def runs(batches: Iterator[pa.RecordBatch], by: list[str]) -> Iterator[dict[str, list]]:
@@ -280,7 +281,8 @@ def group_similar(documents: DataFrame, like: Likeness) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in runs(batches, ["meet", "p", "q"]):
             ids = run["set_id"]
-            pairs = close_pairs(np.array(run["point"], np.int64), np.array(run["root"]), like)
+            pairs = close_pairs(np.frombuffer(b"".join(run["point"]), np.uint32).reshape(
+                -1, COORDINATES).astype(np.int64), np.array(run["root"]), like)
             ends = [sorted((ids[i], ids[j])) for i, j in pairs]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([e[k] for e in ends], pa.int64()) for k in (0, 1)], ["a", "b"])
