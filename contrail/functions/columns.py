@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 # A type designator: one upper-case letter, then one to three upper-case
 # letters or digits.
-TYPECODE_PATTERN = r"^[A-Z][A-Z0-9]{1,3}$"
+TYPECODE_PATTERN = r"^[A-Z][A-Z0-9]{1,3}\z"
 
 # A plain decimal number: optional sign, digits with an optional fraction.
-PLAIN_DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+PLAIN_DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 EARTH_RADIUS_KM = 6371.0
 
@@ -82,29 +82,3 @@ def great_circle_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> C
     dlon = F.radians(lon2) - F.radians(lon1)
     h = F.pow(F.sin(dlat / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlon / 2), 2)
     return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(h))
-
-
-def descending_text_key(c: str | Column) -> Column:
-    """Text whose ascending order is the descending order of ``c``.
-
-    The UTF-8 bytes of ``c`` (the order Spark compares strings in) are written
-    as hex digits, each digit is replaced by 15 minus itself, and a 'G' is
-    appended.  The terminator sorts above every digit, so a string sorts
-    after its own extensions, as descending order requires.
-    """
-    digits = F.hex(F.encode(_col(c), "UTF-8"))
-    return F.concat(F.translate(digits, "0123456789ABCDEF", "FEDCBA9876543210"), F.lit("G"))
-
-
-def nulls_last_key(columns: list[str | Column]) -> list[Column]:
-    """Fields that order rows by ``columns`` ascending with NULLs last.
-
-    Struct comparison puts NULL first, so each column is preceded by its
-    null flag (false sorts before true).
-    """
-    fields: list[Column] = []
-    for i, c in enumerate(columns):
-        col = _col(c)
-        fields.append(col.isNull().alias(f"n{i}"))
-        fields.append(col.alias(f"v{i}"))
-    return fields

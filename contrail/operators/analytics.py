@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from contrail.operators.joins import broadcast_if_small
 
 
 def _top_k(df: DataFrame, order: list, k: int, rank_col: str = "rank") -> DataFrame:
@@ -42,7 +41,7 @@ def airport_movements(fact: DataFrame) -> DataFrame:
 def busiest_airports(fact: DataFrame, airports: DataFrame, k: int = 10) -> DataFrame:
     """Top ``k`` airports by departures plus arrivals, then by code."""
     moves = airport_movements(fact).where(F.col("movements") > 0)
-    named = moves.join(broadcast_if_small(airports.where(F.col("airport_id") != 0)),
+    named = moves.join(airports.where(F.col("airport_id") != 0),
                        "airport_id")
     top = _top_k(named, [F.col("movements").desc(), F.col("airport_code").asc()], k)
     return top.select("rank", "airport_code", "city", "country",
@@ -92,7 +91,7 @@ def airline_performance(fact: DataFrame, airlines: DataFrame) -> DataFrame:
     excess = (route_excess(fact).where(F.col("airline_id") != 0).groupBy("airline_id")
               .agg(F.avg("excess").alias("mean_excess_minutes")))
     out = (base.join(excess, "airline_id", "left")
-           .join(broadcast_if_small(airlines.where(F.col("airline_id") != 0)), "airline_id"))
+           .join(airlines.where(F.col("airline_id") != 0), "airline_id"))
     return out.select("airline_code", F.col("flights").cast("bigint"),
                       F.col("routes").cast("bigint"), F.col("aircraft").cast("bigint"),
                       F.col("mean_duration_minutes").cast("double"),
@@ -107,7 +106,7 @@ def most_delayed_routes(fact: DataFrame, airports: DataFrame, k: int = 10,
                    F.first("route_median").alias("median_duration_minutes"),
                    F.avg("excess").alias("mean_excess_minutes"))
               .where(F.col("flights") >= min_flights))
-    ap = broadcast_if_small(airports.where(F.col("airport_id") != 0))
+    ap = airports.where(F.col("airport_id") != 0)
     named = (routes
              .join(ap.select(F.col("airport_id").alias("departure_airport_id"),
                              F.col("airport_code").alias("departure_code")),
@@ -159,7 +158,7 @@ def airport_monthly_rank(fact: DataFrame, airports: DataFrame) -> DataFrame:
         "departure_airport_id", "arrival_airport_id")).alias("airport_id"))
     moves = (roles.where(F.col("airport_id") != 0)
              .groupBy("year", "month", "airport_id").agg(F.count(F.lit(1)).alias("movements")))
-    named = moves.join(broadcast_if_small(airports.where(F.col("airport_id") != 0)), "airport_id")
+    named = moves.join(airports.where(F.col("airport_id") != 0), "airport_id")
     # The window sees one row per (month, airport): aggregated, bounded.
     w = Window.partitionBy("year", "month").orderBy(F.col("movements").desc())
     return named.select("year", "month", "airport_code",
@@ -172,7 +171,7 @@ def airline_monthly_share(fact: DataFrame, airlines: DataFrame) -> DataFrame:
     total = Window.partitionBy("year", "month")
     shared = per.withColumn("share", F.col("flights") / F.sum("flights").over(total))
     named = shared.where(F.col("airline_id") != 0).join(
-        broadcast_if_small(airlines.where(F.col("airline_id") != 0)), "airline_id")
+        airlines.where(F.col("airline_id") != 0), "airline_id")
     return named.select("year", "month", "airline_code", F.col("flights").cast("bigint"),
                         F.col("share").cast("double"))
 

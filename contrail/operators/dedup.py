@@ -9,42 +9,41 @@ execution can split when a key is hot.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from contrail.functions.columns import descending_text_key, nulls_last_key
+from contrail.session import ensure_checkpoint_dir
 
 ROW_TAG = "_row_tag"
 
 
 def tag_rows(df: DataFrame, name: str = ROW_TAG) -> DataFrame:
-    """Give each row a unique id.
+    """Give each row an identity that every evaluation of the plan agrees on.
 
-    ``monotonically_increasing_id`` depends only on the input split and the
-    row's place in it, so on a file scan it is the same every time the plan is
-    evaluated (including task retries).
+    A row read from Parquet is known by its file and its place in the file.  Rows
+    from elsewhere are numbered and written to the checkpoint folder first.
     """
-    return df.withColumn(name, F.monotonically_increasing_id())
+    try:
+        return df.withColumn(name, F.struct("_metadata.file_path", "_metadata.row_index"))
+    except AnalysisException:
+        ensure_checkpoint_dir(df.sparkSession)
+        return df.withColumn(name, F.monotonically_increasing_id()).checkpoint()
 
 
 def keep_preferred(df: DataFrame, keys: list[str], prefer_greatest: str,
                    order_by: list[str | Column]) -> DataFrame:
     """Keep one row per ``keys``.
 
-    The kept row has the greatest ``prefer_greatest`` text; among those, the
-    row smallest by ``order_by`` (ascending, NULLs last).  Keys compare NULL
-    as equal to NULL.  One aggregation takes the smallest row under an
-    ordering whose first field sorts the preferred column descending, so
-    partial results combine before the single shuffle and a hot key costs no
-    more than a cold one.
+    The kept row has the greatest ``prefer_greatest`` text; among those, the row
+    smallest by ``order_by`` (ascending, NULLs last).  Keys compare NULL as equal
+    to NULL.  Spark keeps one row per key in each task before the shuffle, so a
+    hot key costs no more than a cold one.
     """
-    columns = df.columns
-    preferred = F.col(prefer_greatest)
-    ordering = [preferred.isNull().alias("pn"), descending_text_key(preferred).alias("pv"),
-                *nulls_last_key(order_by)]
-    row = F.struct(*[F.col(c) for c in columns]).alias("row")
-    picked = df.groupBy(*keys).agg(F.min(F.struct(*ordering, row)).alias("pick"))
-    return picked.select(*[F.col(f"pick.row.{c}").alias(c) for c in columns])
+    rest = [F.col(c) if isinstance(c, str) else c for c in order_by]
+    best = Window.partitionBy(*keys).orderBy(
+        F.col(prefer_greatest).desc_nulls_last(), *(c.asc_nulls_last() for c in rest))
+    return df.withColumn("_place", F.row_number().over(best)).where("_place = 1").drop("_place")
 
 
 def first_in_order(df: DataFrame, keys: list[str], order_by: list[str | Column],

@@ -40,13 +40,13 @@ def first_seen_in_day(ds: str):
 def new_rows(staged: DataFrame, target: DataFrame, ds: str | None = None) -> DataFrame:
     """Staged rows whose (icao24, first_seen) is not in the target.
 
-    With ``ds``, only staged rows of that day are candidates and only target
-    rows that start that day are read: a match needs an equal ``first_seen``,
-    so no other target row can match.
+    With ``ds``, only staged rows of that day are candidates and only that day's
+    partition of the target is read: a match needs an equal ``first_seen``, so no
+    other target row can match.
     """
     if ds is not None:
         staged = staged.where(day_filter(ds))
-        target = target.where(first_seen_in_day(ds))
+        target = target.where(day_filter(ds) & first_seen_in_day(ds))
     # Distinct keys: a key repeated many times in the target joins as one row.
     keys = target.select(*S.MERGE_KEY).where(
         F.col("icao24").isNotNull() & F.col("first_seen").isNotNull()).distinct()

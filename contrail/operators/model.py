@@ -18,7 +18,6 @@ from pyspark.sql import types as T
 from contrail import schemas as S
 from contrail.functions.columns import date_key
 from contrail.operators.airports import airports_by_code
-from contrail.operators.joins import broadcast_if_small
 from contrail.operators.numbering import number_rows
 
 
@@ -83,7 +82,7 @@ def fact_flights(strict: DataFrame, airports: DataFrame | None, airlines: DataFr
                       "flight_duration_min", "year", "month", "day")
     keys = []
     if airports is not None:
-        ap = broadcast_if_small(airports.where(F.col("airport_id") != 0)
+        ap = (airports.where(F.col("airport_id") != 0)
                                 .select("airport_id", "airport_code"))
         dep = ap.select(F.col("airport_code").alias("_dep_code"),
                         F.col("airport_id").alias("departure_airport_id"))
@@ -93,13 +92,13 @@ def fact_flights(strict: DataFrame, airports: DataFrame | None, airlines: DataFr
         f = f.join(arr, f["ades"] == arr["_arr_code"], "left")
         keys += ["departure_airport_id", "arrival_airport_id"]
     if airlines is not None:
-        al = broadcast_if_small(airlines.where(F.col("airline_id") != 0)
+        al = (airlines.where(F.col("airline_id") != 0)
                                 .select(F.col("airline_code").alias("_al_code"), "airline_id"))
         f = f.join(al, f["icao_operator"] == al["_al_code"], "left")
         keys.append("airline_id")
     if aircraft is not None:
         ac_cols = {c: f"_ac_{c}" for c in S.AIRCRAFT_ATTRIBUTES}
-        ac = broadcast_if_small(aircraft.select(
+        ac = (aircraft.select(
             "aircraft_id", *[F.col(c).alias(a) for c, a in ac_cols.items()]))
         ac_cond = None
         for c, a in ac_cols.items():

@@ -18,43 +18,31 @@ _TAG = "__row_tag"
 _PART = "__row_part"
 
 
-# Inputs up to this many rows are numbered by one window in a single task;
-# larger ones by the distributed scheme below.
-SINGLE_TASK_ROWS = 200_000
-
-
 def number_rows(df: DataFrame, order_by: list[Column], id_col: str,
-                start: int = 1, id_type: str = "int",
-                single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+                start: int = 1, id_type: str = "int") -> DataFrame:
     """Add ``id_col`` numbering the rows ``start, start+1, ...`` in ``order_by``.
 
     ``order_by`` must be a total order over the rows for the numbering to be
-    reproducible.  The row count is checked first: a small input (a
-    dimension of airports or airlines) is numbered by a plain window, a large
-    one without ever holding it in one task.
+    reproducible.  The numbered rows are written once, so later uses read them.
     """
-    if df.limit(single_task_rows + 1).count() <= single_task_rows:
-        w = Window.orderBy(*order_by)
-        return df.withColumn(id_col, (F.row_number().over(w) + (start - 1)).cast(id_type))
-    return number_rows_distributed(df, order_by, id_col, start, id_type)
+    numbered = place_rows(df.withColumn("__weight", F.lit(1)), order_by, "__weight", "__before")
+    return numbered.withColumn(id_col, (F.col("__before") + start).cast(id_type)).drop(
+        "__weight", "__before")
 
 
-def number_rows_distributed(df: DataFrame, order_by: list[Column], id_col: str,
-                            start: int = 1, id_type: str = "int") -> DataFrame:
-    """``number_rows`` for inputs of any size: range-partitioned sort, then
-    per-partition offsets."""
+def place_rows(df: DataFrame, order_by: list[Column], weight: str, into: str) -> DataFrame:
+    """Add the sum of ``weight`` over all rows that come before in ``order_by``."""
     ensure_checkpoint_dir(df.sparkSession)
     ordered = df.orderBy(*order_by).withColumn(_TAG, F.monotonically_increasing_id())
     frozen = ordered.checkpoint(eager=True)
-    part = F.shiftright(F.col(_TAG), 33)
-    sizes = frozen.groupBy(part.alias(_PART)).agg(
-        F.count(F.lit(1)).alias("__rows"), F.min(_TAG).alias("__first"))
+    placed = frozen.withColumn(_PART, F.shiftright(F.col(_TAG), 33))
+    sizes = placed.groupBy(_PART).agg(F.sum(weight).alias("__size"))
     # One row per partition, so this single-partition window is tiny.
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        _PART, "__first",
-        F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__before"))
-    numbered = (frozen.join(F.broadcast(offsets), part == F.col(_PART))
-                .withColumn(id_col, (F.col("__before") + (F.col(_TAG) - F.col("__first"))
-                                     + F.lit(start)).cast(id_type)))
-    return numbered.drop(_TAG, _PART, "__first", "__before")
+    offsets = sizes.select(_PART, F.coalesce(F.sum("__size").over(before), F.lit(0))
+                           .alias("__offset"))
+    inside = Window.partitionBy(_PART).orderBy(_TAG).rowsBetween(Window.unboundedPreceding, -1)
+    return (placed.withColumn("__inside", F.coalesce(F.sum(weight).over(inside), F.lit(0)))
+            .join(F.broadcast(offsets), _PART)
+            .withColumn(into, F.col("__offset") + F.col("__inside"))
+            .drop(_TAG, _PART, "__offset", "__inside"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from contrail.functions.columns import epoch_micros
-from contrail.operators.numbering import number_rows
+from contrail.operators.numbering import place_rows
 
 
 
@@ -46,7 +46,7 @@ def null_fractions(df: DataFrame) -> DataFrame:
                  *[F.count_if(_missing(f)).alias(f"c{i}") for i, f in enumerate(df.schema.fields)])
     return agg.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("column_name"),
-                 (F.col(f"c{i}") / F.col("__n")).cast("double").alias("null_fraction"))
+                 F.try_divide(f"c{i}", "__n").cast("double").alias("null_fraction"))
         for i, c in enumerate(df.columns)])))
 
 
@@ -115,16 +115,16 @@ def exact_quantiles(pairs: DataFrame, quantiles: list[float]) -> DataFrame:
     """Exact quantiles per ``column_name`` of ``x`` by linear interpolation.
 
     The value at quantile q sits at position q * (n - 1) of a column's sorted
-    values.  All values are numbered in one global sort by (column, value)
-    (range-partitioned, so no column is held in one task or in memory); a
-    column's positions start after the values of the columns before it.  Only
-    the rows at the needed positions are kept, by a join with a table of a
-    few rows per column, and interpolated.
+    values.  Equal values are counted first, so that a frequent one is a single
+    row; running counts over the sorted values then give the positions that each
+    one fills.
     """
     spark = pairs.sparkSession
+    counted = place_rows(pairs.groupBy("column_name", "x").agg(F.count("*").alias("n")),
+                         [F.col("column_name").asc(), F.col("x").asc()], "n", "before")
     # One row per column: small enough to bring to the driver.
     sizes = sorted((r["column_name"], r["n"]) for r in
-                   pairs.groupBy("column_name").agg(F.count("*").alias("n")).collect())
+                   counted.groupBy("column_name").agg(F.sum("n").alias("n")).collect())
     wanted_rows, start = [], 0
     for name, n in sizes:
         for i, q in enumerate(quantiles):
@@ -134,9 +134,8 @@ def exact_quantiles(pairs: DataFrame, quantiles: list[float]) -> DataFrame:
         start += n
     wanted = spark.createDataFrame(
         wanted_rows, "column_name string, qi int, frac double, g bigint, side string")
-    numbered = number_rows(pairs.select("column_name", "x"),
-                           [F.col("column_name").asc(), F.col("x").asc()], "g", 0, "bigint")
-    hits = numbered.join(F.broadcast(wanted), ["column_name", "g"])
+    hits = counted.join(F.broadcast(wanted), "column_name").where(
+        (F.col("g") >= F.col("before")) & (F.col("g") < F.col("before") + F.col("n")))
     ends = hits.groupBy("column_name", "qi").agg(
         F.first("frac").alias("frac"),
         F.max(F.when(F.col("side") == "lo", F.col("x"))).alias("x_lo"),

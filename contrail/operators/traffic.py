@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from contrail.functions.columns import great_circle_km
 from contrail.operators.airports import airport_coordinates
-from contrail.operators.joins import broadcast_if_small
 
 
 
@@ -113,13 +112,13 @@ def unknown_airport_codes(strict: DataFrame, clean_airports: DataFrame) -> DataF
         F.struct(F.lit("departure").alias("role"), F.col("adep").alias("code")),
         F.struct(F.lit("arrival").alias("role"), F.col("ades").alias("code")))))
     per = roles.groupBy("role", "code").agg(F.count("*").cast("bigint").alias("flights"))
-    idents = broadcast_if_small(clean_airports.select(F.col("ident").alias("code")).distinct())
+    idents = clean_airports.select(F.col("ident").alias("code")).distinct()
     return per.join(idents, "code", "left_anti").select("role", "code", "flights")
 
 
 def route_distances(strict: DataFrame, clean_airports: DataFrame) -> DataFrame:
     per = strict.groupBy("adep", "ades").agg(F.count("*").cast("bigint").alias("flights"))
-    coords = broadcast_if_small(airport_coordinates(clean_airports))
+    coords = airport_coordinates(clean_airports)
     dep = coords.select(F.col("code").alias("adep"), F.col("lat").alias("lat1"),
                         F.col("lon").alias("lon1"))
     arr = coords.select(F.col("code").alias("ades"), F.col("lat").alias("lat2"),
@@ -132,7 +131,7 @@ def route_distances(strict: DataFrame, clean_airports: DataFrame) -> DataFrame:
 
 def implausible_speed_flights(strict: DataFrame, clean_airports: DataFrame,
                               max_kmh: float = 1200.0) -> DataFrame:
-    coords = broadcast_if_small(airport_coordinates(clean_airports))
+    coords = airport_coordinates(clean_airports)
     dep = coords.select(F.col("code").alias("adep"), F.col("lat").alias("lat1"),
                         F.col("lon").alias("lon1"))
     arr = coords.select(F.col("code").alias("ades"), F.col("lat").alias("lat2"),
@@ -149,7 +148,7 @@ def implausible_speed_flights(strict: DataFrame, clean_airports: DataFrame,
 def country_pair_traffic(strict: DataFrame, airports: DataFrame) -> DataFrame:
     """Flights and routes between countries of known airports."""
     per = strict.groupBy("adep", "ades").agg(F.count("*").alias("flights"))
-    ap = broadcast_if_small(airports.where(F.col("airport_id") != 0)
+    ap = (airports.where(F.col("airport_id") != 0)
                             .select("airport_code", "country"))
     j = (per.join(ap.select(F.col("airport_code").alias("adep"),
                             F.col("country").alias("departure_country")), "adep")

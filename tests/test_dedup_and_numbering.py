@@ -7,7 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from contrail.operators import dedup
-from contrail.operators.numbering import number_rows, number_rows_distributed
+from contrail.operators.numbering import number_rows
 from tests.rows import flight, flights_df, ts
 
 
@@ -39,28 +39,39 @@ def test_duplicate_rows_null_keys_are_equal(spark):
     assert out == ["", "", "a", "a"]
 
 
-def test_distributed_numbering_matches_window(spark):
+def test_numbering_follows_the_order(spark):
     values = random.Random(7).sample(range(100_000), 5000)
     df = spark.createDataFrame([(v,) for v in values], "v int").repartition(9)
     small = {r["v"]: r["n"] for r in number_rows(df, [F.col("v")], "n").collect()}
-    big = {r["v"]: r["n"] for r in
-           number_rows_distributed(df, [F.col("v")], "n").collect()}
     expected = {v: i + 1 for i, v in enumerate(sorted(values))}
     assert small == expected
-    assert big == expected
 
 
 def test_numbering_independent_of_partition_count(spark):
     df = spark.range(0, 3000).select((F.col("id") * 7 % 3001).alias("v"))
     for parts in (1, 4, 16):
-        out = number_rows_distributed(df.repartition(parts), [F.col("v").desc()], "n", start=0)
+        out = number_rows(df.repartition(parts), [F.col("v").desc()], "n", start=0)
         got = {r["v"]: r["n"] for r in out.collect()}
         assert got == {v: i for i, v in enumerate(sorted(got, reverse=True))}
 
 
-def test_descending_text_key_reverses_order(spark):
-    from contrail.functions.columns import descending_text_key
-    words = ["v1.3", "v1", "v1.2", "", "é", "v10", "z", "a b"]
-    df = spark.createDataFrame([(w,) for w in words], "w string")
-    got = [r["w"] for r in df.orderBy(descending_text_key("w")).collect()]
-    assert got == sorted(words, key=lambda w: w.encode("utf-8"), reverse=True)
+def test_row_identity_is_the_same_however_the_scan_is_split(spark, tmp_path):
+    path = str(tmp_path / "flights")
+    flights_df(spark, [flight(id=i) for i in range(500)]).repartition(3).write.parquet(path)
+
+    def identities(split_bytes: str) -> set:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+        tagged = dedup.tag_rows(spark.read.parquet(path))
+        return {(r["id"], *r[dedup.ROW_TAG]) for r in tagged.collect()}
+
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        assert identities("2k") == identities("128m")
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_one_row_per_key_is_kept_before_the_shuffle(spark):
+    df = flights_df(spark, [flight(id=1), flight(id=1)])
+    kept = dedup.keep_preferred(df, ["id"], "version", ["icao24"])
+    assert "WindowGroupLimit" in kept._jdf.queryExecution().toString()
