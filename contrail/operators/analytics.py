@@ -181,3 +181,64 @@ def busiest_days(fact: DataFrame, dates: DataFrame, k: int = 10) -> DataFrame:
     dated = per.join(dates, "date_id")
     top = _top_k(dated, [F.col("flights").desc(), F.col("date").asc()], k)
     return top.select("rank", "date", F.col("flights").cast("bigint"))
+
+
+def airport_pair_delay_trend(fact: DataFrame, airports: DataFrame) -> DataFrame:
+    """Mean excess minutes over the route's median, per directed route and month."""
+    ap = airports.where(F.col("airport_id") != 0)
+    months = (route_excess(fact)
+              .groupBy("departure_airport_id", "arrival_airport_id",
+                       F.floor(F.col("date_id") / 100).alias("ym"))
+              .agg(F.count(F.lit(1)).alias("flights"), F.avg("excess").alias("mean_excess_minutes")))
+    return (months
+            .join(ap.select(F.col("airport_id").alias("departure_airport_id"),
+                            F.col("airport_code").alias("departure_code")), "departure_airport_id")
+            .join(ap.select(F.col("airport_id").alias("arrival_airport_id"),
+                            F.col("airport_code").alias("arrival_code")), "arrival_airport_id")
+            .select("departure_code", "arrival_code", F.floor(F.col("ym") / 100).cast("int").alias("year"),
+                    (F.col("ym") % 100).cast("int").alias("month"), "flights",
+                    F.col("mean_excess_minutes").cast("double")))
+
+
+def route_seasonality(strict: DataFrame) -> DataFrame:
+    """Flights per directed route and season, and the change from a year earlier.
+
+    December counts to the next year's winter.  The change is NULL where no route
+    has a flight in the season a year earlier.
+    """
+    month = F.month("first_seen")
+    year = F.year("first_seen") + F.when(month == 12, 1).otherwise(0)
+    seasons = (strict.groupBy("adep", "ades", year.cast("int").alias("season_year"),
+                              season_of(month).alias("season"))
+               .agg(F.count(F.lit(1)).alias("flights")))
+    earlier = seasons.select("adep", "ades", (F.col("season_year") + 1).alias("season_year"),
+                             "season", F.col("flights").alias("before"))
+    covered = earlier.select("season_year", "season").distinct().withColumn("covered", F.lit(True))
+    change = F.when(F.col("covered"), F.col("flights") - F.coalesce("before", F.lit(0)))
+    return (seasons.join(earlier, ["adep", "ades", "season_year", "season"], "left")
+            .join(covered, ["season_year", "season"], "left")
+            .select("adep", "ades", "season_year", "season", "flights",
+                    change.alias("change_from_year_earlier")))
+
+
+def traffic_totals(fact: DataFrame, airports: DataFrame, airlines: DataFrame) -> DataFrame:
+    """Flights, aircraft and airborne hours for every subset of three axes.
+
+    The axes are month, departure country and airline; ``grouped_by`` names those in
+    use.  Flights of unknown members count under NULL.
+    """
+    axes = ["month", "departure_country", "airline_code"]
+    text = F.col("date_id").cast("string")
+    named = (fact.join(airports.select(F.col("airport_id").alias("departure_airport_id"),
+                                       F.col("country").alias("departure_country")),
+                       "departure_airport_id", "left")
+             .join(airlines, "airline_id", "left")
+             .withColumn("month", F.concat_ws("-", text.substr(1, 4), text.substr(5, 2))))
+    minutes = F.when(F.col("duration_minutes") >= 0, F.col("duration_minutes"))
+    used = F.concat_ws("+", *(F.when(F.grouping(a) == 0, F.lit(a)) for a in axes))
+    return (named.cube(*axes)
+            .agg(used.alias("used"), F.count(F.lit(1)).alias("flights"),
+                 F.count_distinct(F.when(F.col("aircraft_id") != 0, F.col("aircraft_id")))
+                 .alias("aircraft"), F.coalesce(F.sum(minutes) / 60, F.lit(0.0)).alias("airborne_hours"))
+            .select(F.when(F.col("used") == "", "total").otherwise(F.col("used")).alias("grouped_by"),
+                    *axes, "flights", "aircraft", F.col("airborne_hours").cast("double")))

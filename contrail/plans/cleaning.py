@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from contrail import schemas as S
 from contrail.operators import airports as airport_ops
 from contrail.operators import cleaning, quality, traffic
-from contrail.plans.ingest import read_bronze
 from contrail.plans.inputs import Inputs
 from contrail.plans.sql import CLEAN_AIRPORTS_CTE, STRICT_SILVER_CTE, over_strict, with_ctes
 from contrail.session import fresh_dir
@@ -256,29 +255,43 @@ def refresh_silver(spark: SparkSession, bronze_root: str, silver_root: str,
                    state_root: str) -> list[str]:
     """Bring light silver up to date with bronze, touching only changed days.
 
-    Source files in bronze that the log at ``state_root`` has not recorded are
-    new; every day they touch is cleaned again from all bronze rows of that
-    day and overwritten in silver, then the files are recorded.  A rerun finds
-    nothing new; a run stopped before recording redoes the same days, so
-    silver always equals a full clean of bronze.  Returns the new files.
+    The log at ``state_root`` records the data files that held each source file's
+    rows of a day.  Where these differ now, the file is new or was landed again: its
+    day is cleaned again from all bronze rows of that day and overwritten in silver,
+    and then logged.  A rerun finds nothing new; a run stopped before logging redoes
+    the same days, so silver always equals a full clean of bronze.  Returns the
+    changed source files.
     """
-    bronze = read_bronze(spark, bronze_root)
-    landed = bronze.select("source_file", *S.DATE_PARTS).distinct()
+    bronze = file_sources.scan_partitioned(spark, bronze_root)
+    parts = F.array_sort(F.collect_set("part"))
+    landed = (bronze.select("source_file", *S.DATE_PARTS, F.col("_metadata.file_name").alias("part"))
+              .groupBy("source_file", *S.DATE_PARTS).agg(F.md5(F.array_join(parts, ",")).alias("held")))
+    # A day that a file no longer covers has an empty data file and so no rows.
+    empty = (F.md5(F.lit("")).alias("held"))
     try:
-        done = spark.read.parquet(state_root).select("source_file")
-        new = landed.join(done, "source_file", "left_anti")
+        log = spark.read.parquet(state_root)
+        last = log.groupBy("source_file", *S.DATE_PARTS).agg(
+            F.max_by("held", "run").alias("held"), F.max("run").alias("run"))
+        run = (log.agg(F.max("run")).first()[0] or 0) + 1
+        keys = ["source_file", *S.DATE_PARTS]
+        gone = last.join(landed, keys, "left_anti").select(*keys, empty)
+        changed = landed.unionByName(gone).join(last.select(*keys, "held"), [*keys, "held"],
+                                                "left_anti")
     except AnalysisException:
         # No log yet: every landed file is new.
-        new = landed
+        run, changed = 1, landed
     # One row per (file, day): bounded by files times calendar days.
-    pending = new.collect()
+    pending = changed.select("source_file", *S.DATE_PARTS, "held").collect()
     if not pending:
         return []
-    days = sorted({r["year"] * 10000 + r["month"] * 100 + r["day"] for r in pending})
-    files = sorted({r["source_file"] for r in pending})
-    touched = bronze.where(_day_key().isin(days)).select(*S.RAW_FLIGHT_COLUMNS)
-    sinks.overwrite_days(cleaning.clean_basic(touched).select(*S.BASIC_SILVER_COLUMNS),
-                         silver_root)
-    (spark.createDataFrame([(f,) for f in files], "source_file string")
+    days = sorted({(r["year"], r["month"], r["day"]) for r in pending})
+    touched = bronze.where(_day_key().isin([y * 10000 + m * 100 + d for y, m, d in days]))
+    sinks.overwrite_days(cleaning.clean_basic(touched.select(*S.RAW_FLIGHT_COLUMNS))
+                         .select(*S.BASIC_SILVER_COLUMNS), silver_root)
+    left = {tuple(r) for r in touched.select(*S.DATE_PARTS).distinct().collect()}
+    sinks.clear_folders(spark, [f"{silver_root}/year={y}/month={m}/day={d}"
+                                for y, m, d in days if (y, m, d) not in left])
+    (spark.createDataFrame([(*r, run) for r in pending],
+                           "source_file string, year int, month int, day int, held string, run int")
      .write.mode("append").parquet(state_root))
-    return files
+    return sorted({r["source_file"] for r in pending})

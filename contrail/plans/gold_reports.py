@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contrail.operators import analytics
+from contrail.operators import analytics, cleaning
 from contrail.plans.inputs import Inputs
-from contrail.plans.sql import over_star
+from contrail.plans.sql import over_star, over_strict
+from contrail.session import fresh_dir
+from contrail.sources import sinks, tables
 
 _EXCESS_CTE = """
 elig AS (
@@ -179,3 +181,64 @@ BUSIEST_DAYS_SQL = over_star("""
 SELECT CAST(row_number() OVER (ORDER BY flights DESC, date) AS INTEGER) AS rank, date, flights
 FROM p JOIN dim_date USING (date_id) ORDER BY rank LIMIT 10
 """)
+
+
+def airport_pair_delay_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Whether a route's flights take longer, month by month, than its median."""
+    inputs = Inputs(spark, root)
+    return analytics.airport_pair_delay_trend(inputs.fact(airports=True), inputs.dim_airport)
+
+
+AIRPORT_PAIR_DELAY_TREND_SQL = over_star(", " + _EXCESS_CTE.strip() + """
+SELECT d.airport_code AS departure_code, a.airport_code AS arrival_code,
+       CAST(date_id // 10000 AS INTEGER) AS year, CAST(date_id // 100 % 100 AS INTEGER) AS month,
+       count(*)::BIGINT AS flights, avg(excess)::DOUBLE AS mean_excess_minutes
+FROM exc JOIN dim_airport d ON d.airport_id = departure_airport_id
+JOIN dim_airport a ON a.airport_id = arrival_airport_id GROUP BY ALL
+""")
+
+
+def route_seasonality(spark: SparkSession, root: str) -> DataFrame:
+    """Seasonal flights of each route over this year's and the last year's lists."""
+    both = tables.flight_list(spark, root).unionByName(
+        tables.read_table(spark, root, tables.EARLIER))
+    return analytics.route_seasonality(cleaning.clean_strict(both))
+
+
+ROUTE_SEASONALITY_SQL = over_strict("""
+, s AS (
+  SELECT adep, ades, CAST(year(first_seen) + (month(first_seen) = 12)::INT AS INTEGER) AS season_year,
+    CASE WHEN month(first_seen) IN (12, 1, 2) THEN 'winter' WHEN month(first_seen) <= 5 THEN 'spring'
+         WHEN month(first_seen) <= 8 THEN 'summer' ELSE 'autumn' END AS season, count(*)::BIGINT AS flights
+  FROM strict GROUP BY ALL)
+SELECT s.*, CASE WHEN EXISTS (SELECT 1 FROM s o WHERE o.season = s.season AND o.season_year = s.season_year - 1)
+  THEN s.flights - coalesce(e.flights, 0) END AS change_from_year_earlier
+FROM s LEFT JOIN s e ON e.adep = s.adep AND e.ades = s.ades AND e.season = s.season
+  AND e.season_year = s.season_year - 1
+""").replace("FROM flight_list", """FROM (
+  SELECT * FROM flight_list UNION ALL BY NAME SELECT * FROM earlier_flight_list)""")
+
+
+def dashboard_traffic_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Write the traffic totals as a gold table and read it back."""
+    inputs = Inputs(spark, root)
+    folder = fresh_dir(spark, "traffic-totals")
+    sinks.write_table(analytics.traffic_totals(inputs.fact(True, True, True), inputs.dim_airport,
+                                               inputs.dim_airline), folder)
+    return spark.read.parquet(folder)
+
+
+DASHBOARD_TRAFFIC_TOTALS_SQL = over_star("""
+, named AS (
+  SELECT f.*, d.country AS departure_country, airline_code,
+    substr(date_id::VARCHAR, 1, 4) || '-' || substr(date_id::VARCHAR, 5, 2) AS month
+  FROM fact_flights f LEFT JOIN dim_airport d ON d.airport_id = departure_airport_id
+  LEFT JOIN dim_airline USING (airline_id))
+SELECT coalesce(nullif(concat_ws('+', CASE WHEN grouping(month) = 0 THEN 'month' END,
+    CASE WHEN grouping(departure_country) = 0 THEN 'departure_country' END,
+    CASE WHEN grouping(airline_code) = 0 THEN 'airline_code' END), ''), 'total') AS grouped_by,
+  month, departure_country, airline_code, count(*)::BIGINT AS flights,
+  count(DISTINCT nullif(aircraft_id, 0))::BIGINT AS aircraft,
+  coalesce(sum(duration_minutes) FILTER (WHERE duration_minutes >= 0) / 60, 0)::DOUBLE AS airborne_hours
+FROM named GROUP BY CUBE (month, departure_country, airline_code)
+""")

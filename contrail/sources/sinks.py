@@ -31,6 +31,12 @@ def write_bronze(df: DataFrame, root: str) -> None:
      .partitionBy(*BRONZE_PARTITIONS).parquet(root))
 
 
+def clear_folders(spark: SparkSession, folders: list[str]) -> None:
+    """Overwrite partition folders with an empty file each."""
+    for folder in folders:
+        spark.range(0).write.mode("overwrite").parquet(folder)
+
+
 def write_silver(df: DataFrame, root: str) -> None:
     """Replace the whole silver dataset, partitioned by day.
 

@@ -13,6 +13,7 @@ FLIGHTS = "flight_list"
 AIRPORTS = "airport_list"
 FILES = "flight_files"
 LOADED = "loaded_flights"
+EARLIER = "earlier_flight_list"
 
 
 def table_path(root: str, name: str) -> str:

@@ -10,7 +10,8 @@ import pytest
 
 from contrail.session import build_session
 
-INPUT_TABLES = ["flight_list", "airport_list", "flight_files", "loaded_flights"]
+INPUT_TABLES = ["flight_list", "airport_list", "flight_files", "loaded_flights",
+                "earlier_flight_list"]
 
 
 @pytest.fixture(scope="session")

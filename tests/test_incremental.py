@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from contrail.operators import cleaning
 from contrail.operators.cleaning import add_date_parts
 from contrail.plans import cleaning as clean_jobs
+from contrail.plans import ingest
 from contrail.sources import sinks
 from tests.rows import flight, flights_df, ts
 
@@ -41,3 +42,16 @@ def test_refresh_touches_new_days_and_reruns_change_nothing(spark, tmp_path):
                   cleaning.clean_basic(everything).select("id", "source_file", "day").collect())
     assert _silver(spark, silver) == full
     assert clean_jobs.read_silver(spark, silver).where(F.col("day") == 3).count() == 2
+
+
+def test_refresh_follows_a_replaced_file_and_a_day_it_lost(spark, tmp_path):
+    bronze, silver, log = (str(tmp_path / p) for p in ("bronze", "silver", "log"))
+    rows = _rows(spark, "a", 1, [1]).unionByName(_rows(spark, "a", 2, [2])).unionByName(
+        _rows(spark, "b", 1, [3]))
+    sinks.write_bronze(add_date_parts(rows), bronze)
+    clean_jobs.refresh_silver(spark, bronze, silver, log)
+    for changed in (["a"], ["a"]):
+        ingest.replace_file(spark, _rows(spark, "a", 1, [7]), "a", bronze)
+        assert clean_jobs.refresh_silver(spark, bronze, silver, log) == changed
+        assert clean_jobs.refresh_silver(spark, bronze, silver, log) == []
+        assert _silver(spark, silver) == [(3, "b", 1), (7, "a", 1)]

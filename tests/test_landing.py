@@ -63,8 +63,10 @@ def test_reland_replaces_only_that_file(spark, tmp_path):
     bronze = str(tmp_path / "bronze")
     files = spark.createDataFrame([("a",), ("b",)], "file_path string")
     sinks.write_bronze(landing.bronze_rows(flights, files), bronze)
-    ingest.reland_file(spark, flights, "a", bronze)
-    ingest.reland_file(spark, flights, "a", bronze)
+    manifest = files.selectExpr("file_path", "2024 AS year", "array('first_seen') AS schema_columns")
+    assert ingest.reland_file(spark, flights, manifest, "a", bronze) == "landed"
+    manifest = files.selectExpr("file_path", "2024 AS year", "array('first_seen') AS schema_columns")
+    assert ingest.reland_file(spark, flights, manifest, "a", bronze) == "landed"
     counts = {r["source_file"]: r["count"] for r in
               ingest.read_bronze(spark, bronze).groupBy("source_file").count().collect()}
     assert counts == {"a": 3, "b": 2}
@@ -92,3 +94,12 @@ def test_monthly_scan_keeps_file_lineage_and_merges_footers(spark, tmp_path):
            for r in df.select("id", "source_file", "first_seen").collect()}
     assert got == {1: ("flight_list_202401.parquet", ts("2024-05-01 10:00:00")),
                    2: ("flight_list_202402.parquet", None)}
+
+
+def test_a_file_that_fails_the_checks_is_not_landed_again(spark, tmp_path):
+    flights = flights_df(spark, [flight(source_file="a"), flight(source_file="a", first_seen=None)])
+    manifest = spark.createDataFrame([("a", 2024, ["first_seen"])],
+                                     "file_path string, year int, schema_columns array<string>")
+    bronze = tmp_path / "bronze"
+    assert ingest.reland_file(spark, flights, manifest, "a", str(bronze)) == "skipped"
+    assert not bronze.exists()

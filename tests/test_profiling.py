@@ -7,7 +7,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from contrail.operators import profiling
+from contrail.functions.columns import is_plain_decimal, typecode_is_valid
+from contrail.operators import profiling, quality
 
 
 def test_describe_matches_pandas(spark):
@@ -77,3 +78,15 @@ def test_footer_columns(spark, tmp_path):
     spark.createDataFrame([(1,)], "id bigint").write.parquet(b)
     got = {r["file_path"]: list(r["schema_columns"]) for r in footer_columns(spark, [a, b]).collect()}
     assert got == {a: ["id", "first_seen"], b: ["id"]}
+
+
+def test_reports_of_an_empty_table_have_no_shares(spark):
+    empty = spark.createDataFrame([], "typecode string")
+    assert [r["null_fraction"] for r in profiling.null_fractions(empty).collect()] == [None]
+    assert {r["share"] for r in quality.typecode_audit(empty).collect()} == {None}
+
+
+def test_patterns_match_the_whole_text(spark):
+    df = spark.createDataFrame([("A320", "12.5"), ("A320\n", "12.5\n")], "t string, n string")
+    got = df.select(typecode_is_valid("t"), is_plain_decimal("n")).collect()
+    assert [tuple(r) for r in got] == [(True, True), (False, False)]

@@ -38,6 +38,30 @@ def test_landing_stream_restart_lands_each_file_once(spark, tmp_path):
     assert statuses == {"a": "landed", "b": "skipped", "c": "landed"}
 
 
+def test_parts_of_a_source_file_land_together(spark, tmp_path):
+    manifest = spark.createDataFrame(
+        [(p, 2024, 5, 1, ts("2024-06-01 00:00:00"), S.FLIGHT_COLUMNS) for p in ("a", "b")],
+        S.FILE_MANIFEST_SCHEMA)
+    root, bronze, report, ckpt = (str(tmp_path / p) for p in ("in", "bronze", "report", "ckpt"))
+
+    def run():
+        stream_landing.start_landing(spark, f"{root}/*", manifest, bronze, report, ckpt
+                                     ).awaitTermination()
+
+    _land_file(spark, [flight(id=i, source_file="a") for i in range(3)], f"{root}/0")
+    _land_file(spark, [flight(id=1, source_file="b")], f"{root}/1")
+    run()
+    _land_file(spark, [flight(id=i, source_file="a") for i in range(3, 6)], f"{root}/2")
+    # With its second part, file b has too many rows without a start time.
+    _land_file(spark, [flight(id=2, source_file="b", first_seen=None)], f"{root}/3")
+    run()
+    run()
+    batch = spark.read.schema(S.RAW_FLIGHT_SCHEMA).parquet(f"{root}/2")
+    stream_landing.land_batch(batch, f"{root}/*", manifest, bronze, report)
+    ids = sorted(r["id"] for r in stream_landing.landed_rows(spark, bronze, report).collect())
+    assert ids == [0, 1, 2, 3, 4, 5]
+
+
 def test_merge_stream_adds_each_new_key_once(spark, tmp_path):
     silver = str(tmp_path / "silver")
     rows = [flight(id=1), flight(id=2), flight(id=3, icao24="zzz"), flight(id=4, icao24=None)]

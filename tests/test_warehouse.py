@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from contrail.operators import merge
+from contrail.operators.cleaning import add_date_parts
 from contrail.plans import cleaning, warehouse
 from contrail.sources import sinks
 from tests.rows import flight, flights_df, ts
@@ -76,3 +78,12 @@ def test_existing_rows_survive_reopening(spark, tmp_path):
         "year int, month int, day int"), wh.target)
     again = warehouse.open_warehouse(spark, str(tmp_path / "wh"), "keep_rows_db")
     assert warehouse.target_rows(spark, again).count() == 1
+
+
+def test_a_day_merge_reads_only_that_day_of_the_target(spark, tmp_path):
+    wh = warehouse.open_warehouse(spark, str(tmp_path / "pruned"))
+    staged = merge.stage_rows(add_date_parts(flights_df(spark, [flight()])))
+    new = merge.new_rows(staged, spark.table(wh.target), "2024-05-01")
+    plan = new._jdf.queryExecution().executedPlan().toString()
+    filters = plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert all(c in filters for c in ("year", "month", "day"))
