@@ -103,7 +103,9 @@ def train(rows: np.ndarray, labels: np.ndarray, monotone: list[int] | None = Non
         # Neither side of a constrained split may cross the middle further down.
         left = (low, middle) if signs[f] > 0 else (middle, high) if signs[f] < 0 else (low, high)
         right = (middle, high) if signs[f] > 0 else (low, middle) if signs[f] < 0 else (low, high)
-        nodes[at][:2] = [f, float(cuts[f][b])]
+        # Half-way between the sides, so that rows like those of a side fall there.
+        nodes[at][:2] = [f, float(rows[chosen[goes_left], f].max()
+                                  + rows[chosen[~goes_left], f].min()) / 2]
         nodes[at][2] = grow(chosen[goes_left], level - 1, *left)
         nodes[at][3] = grow(chosen[~goes_left], level - 1, *right)
         return at

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from contrail.session import ensure_checkpoint_dir
+
 # Usual statements of common licences, by SPDX identifier.
 TEMPLATES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
@@ -43,16 +45,13 @@ def match_statements(statements: DataFrame, templates: dict[str, str] = TEMPLATE
     spark = statements.sparkSession
     counts = (statements.select("statement", "n", F.explode(terms(F.col("statement"))).alias("term"))
               .groupBy("statement", "n", "term").agg(F.count("term").alias("tf")))
-    total = statements.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"))
+    total = statements.agg(F.sum("n")).first()[0] or 0
     rarity = counts.groupBy("term").agg(F.sum("n").alias("df"))
     known = spark.createDataFrame(list(templates.items()), "licence string, template string")
     wanted = (known.select("licence", F.explode(terms(F.col("template"))).alias("term"))
               .groupBy("licence", "term").agg(F.count("term").alias("template_tf")))
-    # The total is one row; it joins on a constant that both sides share.
-    rare = (rarity.join(wanted.select("term").distinct(), "term", "full")
-            .withColumn("one", F.lit(1)).join(F.broadcast(total.withColumn("one", F.lit(1))), "one")
-            .select("term", (1 + F.log((1 + F.col("total")) / (1 + F.coalesce("df", F.lit(0)))))
-                    .alias("idf")))
+    rare = rarity.join(wanted.select("term").distinct(), "term", "full").select(
+        "term", (1 + F.log((1 + total) / (1 + F.coalesce("df", F.lit(0))))).alias("idf"))
     stated = counts.join(rare, "term").withColumn("weight", F.col("tf") * F.col("idf"))
     asked = wanted.join(rare, "term").withColumn("wanted", F.col("template_tf") * F.col("idf"))
     norms = stated.groupBy("statement").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
@@ -83,7 +82,8 @@ def scan_licences(files: DataFrame, templates: dict[str, str] = TEMPLATES) -> Da
     speaking = named.where(F.col("text").rlike(SPEAKS_OF_LICENCE))
     lines = speaking.select("doc_id", "path", F.explode(F.filter(
         F.split("text", "\n"), lambda x: x.rlike(SPEAKS_OF_LICENCE))).alias("line"))
-    lines = lines.withColumn("statement", F.trim(F.lower("line"))).drop("line")
+    ensure_checkpoint_dir(files.sparkSession)
+    lines = lines.select("doc_id", "path", F.trim(F.lower("line")).alias("statement")).checkpoint()
     distinct = lines.groupBy("statement").agg(F.count("statement").alias("n"))
     own = (lines.join(match_statements(distinct, templates), "statement")
            .groupBy("doc_id", "path").agg(F.min(F.struct(-F.col("cosine"), "licence")).alias("own"))

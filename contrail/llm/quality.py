@@ -24,9 +24,10 @@ COUNTS_TYPE = ", ".join(f"{c} long" for c in COUNTS)
 VERDICT_TYPE = f"{COUNTS_TYPE}, base_failed boolean, quality double, kept boolean"
 
 # Features of the trees, and how quality may move with each: more symbols,
-# repeated lines and repeated words never make a document better.
-FEATURES = {"words": 0, "word_length": 0, "symbols_per_word": -1, "repeated_lines": -1,
-            "repeated_words": -1, "words_per_line": 0, "distinct_words": 0}
+# repeated lines and repeated words never make a document better.  Of features that
+# tell the classes apart equally well, the trees take the first.
+FEATURES = {"symbols_per_word": -1, "repeated_lines": -1, "repeated_words": -1,
+            "words_per_line": 0, "distinct_words": 0, "word_length": 0, "words": 0}
 
 # Labelled documents that the trees are trained on, at most.
 TRAINING_ROWS = 20_000
@@ -61,8 +62,8 @@ def features(counts: np.ndarray) -> np.ndarray:
     """One row of FEATURES for each row of COUNTS."""
     words, chars, symbols, dup_lines, repeats, lines, distinct = counts.T.astype(float)
     some, rows = np.maximum(words, 1), np.maximum(lines, 1)
-    return np.stack([words, chars / some, symbols / some, dup_lines / rows, repeats / some,
-                     words / rows, distinct / some], axis=1)
+    return np.stack([symbols / some, dup_lines / rows, repeats / some, words / rows,
+                     distinct / some, chars / some, words], axis=1)
 
 
 def count_texts(texts: pd.Series) -> np.ndarray:
