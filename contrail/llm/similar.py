@@ -268,18 +268,22 @@ def group_similar(documents: DataFrame, like: Likeness) -> DataFrame:
 
     # Then compare what still shares a key across components, in pieces.
     points = index.where("point IS NOT NULL").groupBy("set_id").agg(F.first("point").alias("point"))
+    # Close sets share many keys: keys with the same members count once.
     apart = (met.join(roots, met["set_id"] == roots["node"], "left")
              .select("meet", "set_id", F.coalesce("root", "set_id").alias("root"))
              .withColumn("low", F.min("root").over(at_key))
              .withColumn("high", F.max("root").over(at_key))
-             .withColumn("pieces", F.ceil(F.count("set_id").over(at_key) / PIECE).cast("int"))
-             .where("low < high").withColumn("own", F.pmod("set_id", F.col("pieces")))
+             .withColumn("members", F.bit_xor(F.xxhash64("set_id")).over(at_key))
+             .where("low < high").select("members", "set_id", "root").distinct())
+    together = Window.partitionBy("members")
+    dealt = (apart.withColumn("pieces", F.ceil(F.count("set_id").over(together) / PIECE).cast("int"))
+             .withColumn("own", F.pmod("set_id", F.col("pieces")))
              .withColumn("other", F.explode(F.expr("sequence(0, pieces - 1)")))
-             .select("meet", "set_id", "root", F.least("own", "other").alias("p"),
+             .select("members", "set_id", "root", F.least("own", "other").alias("p"),
                      F.greatest("own", "other").alias("q")).join(points, "set_id"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run in runs(batches, ["meet", "p", "q"]):
+        for run in runs(batches, ["members", "p", "q"]):
             ids = run["set_id"]
             pairs = close_pairs(np.frombuffer(b"".join(run["point"]), np.uint32).reshape(
                 -1, COORDINATES).astype(np.int64), np.array(run["root"]), like)
@@ -287,7 +291,7 @@ def group_similar(documents: DataFrame, like: Likeness) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [pa.array([e[k] for e in ends], pa.int64()) for k in (0, 1)], ["a", "b"])
 
-    across = (apart.repartition("meet", "p", "q").sortWithinPartitions("meet", "p", "q")
+    across = (dealt.repartition("members", "p", "q").sortWithinPartitions("members", "p", "q")
               .mapInArrow(search, "a long, b long").distinct())
     more = kept(verify(kept(across, "candidates"), texts, like), "links")
     roots = components(links.unionByName(more))
