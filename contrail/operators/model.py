@@ -74,7 +74,7 @@ def fact_flights(strict: DataFrame, airports: DataFrame | None, airlines: DataFr
     """One row per strict silver flight with dimension keys.
 
     Unmatched codes and the all-NULL aircraft get key 0.  Dimensions are
-    broadcast when their checked size allows; otherwise they join by shuffle.
+    joined as Spark sees fit from their size.
     A dimension passed as None is left out together with its key columns,
     for reports that need only some keys.
     """
