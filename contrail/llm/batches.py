@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.session import fresh_dir
+
 # One Arrow batch holds at most this many bytes, so that a run of very long
 # texts doesn't fill a Python worker.
 BATCH_BYTES = 16 * 1024 * 1024
@@ -19,6 +24,23 @@ def bound_batches(spark: SparkSession) -> None:
             spark.conf.set(key, str(value))
 
 
+@contextmanager
+def written(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """The rows, written to the shared folder and read again.
+
+    The files go at the end of the block, so nothing that is still to be computed
+    may need them then.
+    """
+    spark = rows.sparkSession
+    path = fresh_dir(spark, label)
+    try:
+        rows.write.parquet(path)
+        yield spark.read.parquet(path)
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def document_key() -> Column:
     """A hash of a document's id, source and text that tells nulls apart."""
     return F.xxhash64(*(x for c in ("doc_id", "source", "text")

@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 from bisect import bisect_right
 from collections.abc import Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -25,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from contrail.llm.batches import bound_batches, document_key
+from contrail.llm.batches import bound_batches, document_key, written
 from contrail.llm.components import components
 from contrail.session import fresh_dir
 from contrail.sources.tables import read_table
@@ -223,31 +224,27 @@ def verify(pairs: DataFrame, texts: DataFrame, like: Likeness) -> DataFrame:
             .mapInArrow(compare, "a long, b long"))
 
 
-def group_similar(documents: DataFrame, like: Likeness) -> DataFrame:
-    """``doc_id, key, n_shingles, component_id`` of every document.
+def link_sets(documents: DataFrame, like: Likeness, sets_path: str,
+              scratch: ExitStack) -> DataFrame:
+    """``node, root`` for every set of shingles that links with another one.
 
-    ``component_id`` is the smallest ``doc_id`` that links of similar documents lead
-    to.  Null, empty and blank texts have no shingles and link with nothing.
-    ``key`` comes from the column of that name, a hash that names the row.
+    Writes the index of all documents, without its keys, to ``sets_path``.  Other
+    tables last as long as ``scratch``; the keys, by far the largest, go earlier.
     """
-    spark = documents.sparkSession
-    bound_batches(spark)
-
     def kept(rows: DataFrame, label: str) -> DataFrame:
-        """The rows, written to the shared folder and read again."""
-        rows.write.parquet(path := fresh_dir(spark, label))
-        return spark.read.parquet(path)
-
-    index = kept(index_texts(documents, like), "shingle-index")
+        return scratch.enter_context(written(rows, label))
 
     # Sets that share a key with another one.
     at_key = Window.partitionBy("meet")
-    met = kept(index.where("keys IS NOT NULL")
-               .select(F.explode("keys").alias("meet"), "set_id")
-               .withColumn("low", F.min("set_id").over(at_key))
-               .withColumn("high", F.max("set_id").over(at_key))
-               .where("low < high").select("meet", "set_id").distinct(), "shared-keys")
-    first = index.where("set_id IS NOT NULL").groupBy("set_id").agg(
+    with written(index_texts(documents, like), "shingle-index") as index:
+        index.drop("keys").write.parquet(sets_path)
+        met = kept(index.where("keys IS NOT NULL")
+                   .select(F.explode("keys").alias("meet"), "set_id")
+                   .withColumn("low", F.min("set_id").over(at_key))
+                   .withColumn("high", F.max("set_id").over(at_key))
+                   .where("low < high").select("meet", "set_id").distinct(), "shared-keys")
+    sets = documents.sparkSession.read.parquet(sets_path)
+    first = sets.where("set_id IS NOT NULL").groupBy("set_id").agg(
         F.min(F.struct("key", "doc_id")).alias("of"))
     used = met.select("set_id").distinct().join(first, "set_id").select("set_id", "of.key")
     texts = kept(documents.select("key", "text").join(used, "key")
@@ -267,7 +264,7 @@ def group_similar(documents: DataFrame, like: Likeness) -> DataFrame:
     roots = components(links)
 
     # Then compare what still shares a key across components, in pieces.
-    points = index.where("point IS NOT NULL").groupBy("set_id").agg(F.first("point").alias("point"))
+    points = sets.where("point IS NOT NULL").groupBy("set_id").agg(F.first("point").alias("point"))
     # Close sets share many keys: keys with the same members count once.
     apart = (met.join(roots, met["set_id"] == roots["node"], "left")
              .select("meet", "set_id", F.coalesce("root", "set_id").alias("root"))
@@ -294,14 +291,29 @@ def group_similar(documents: DataFrame, like: Likeness) -> DataFrame:
     across = (dealt.repartition("members", "p", "q").sortWithinPartitions("members", "p", "q")
               .mapInArrow(search, "a long, b long").distinct())
     more = kept(verify(kept(across, "candidates"), texts, like), "links")
-    roots = components(links.unionByName(more))
+    return components(links.unionByName(more))
+
+
+def group_similar(documents: DataFrame, like: Likeness) -> DataFrame:
+    """``doc_id, key, n_shingles, component_id`` of every document.
+
+    ``component_id`` is the smallest ``doc_id`` that links of similar documents lead
+    to.  Null, empty and blank texts have no shingles and link with nothing.
+    ``key`` comes from the column of that name, a hash that names the row.
+    """
+    spark = documents.sparkSession
+    bound_batches(spark)
+    sets_path = fresh_dir(spark, "shingle-sets")
+    with ExitStack() as scratch:
+        roots = link_sets(documents, like, sets_path, scratch)
+    sets = spark.read.parquet(sets_path)
 
-    least = (index.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("least"))
+    least = (sets.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("least"))
              .join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
              .select("set_id", "least", F.coalesce("root", "set_id").alias("root")))
     smallest = least.groupBy("root").agg(F.min("least").alias("smallest"))
     final = least.join(smallest, "root").select("set_id", "smallest")
-    return index.select("doc_id", "key", "n_shingles", "set_id").join(
+    return sets.select("doc_id", "key", "n_shingles", "set_id").join(
         final, "set_id", "left").select(
         "doc_id", "key", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"))
 
