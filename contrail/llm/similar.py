@@ -32,7 +32,7 @@ from contrail.session import fresh_dir
 from contrail.sources.tables import read_table
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
-# Coordinates of a point, members of a box, and sets compared in one go.
+# Coordinates of a box, members of a box, and sets compared in one go.
 COORDINATES = 128
 BOX = 32
 PIECE = 4096
@@ -110,6 +110,25 @@ def meeting_keys(shingles: np.ndarray, like: Likeness) -> np.ndarray:
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 
+def count_point(shingles: np.ndarray) -> np.ndarray:
+    """Shingles per coordinate, as bytes.
+
+    A larger set has more coordinates, so that the bound on its overlaps stays
+    tight.  Their number is a multiple of ``COORDINATES`` by a power of two.
+    """
+    size = COORDINATES
+    while True:
+        counts = np.bincount((shingles % np.uint64(size)).astype(np.int64), minlength=size)
+        if 2 * size >= len(shingles) and counts.max() < 256:
+            return counts.astype(np.uint8)
+        size *= 2
+
+
+def fold(point: np.ndarray, size: int) -> np.ndarray:
+    """The same counts in fewer coordinates."""
+    return point if len(point) == size else point.reshape(-1, size).sum(axis=0, dtype=np.int64)
+
+
 def index_texts(documents: DataFrame, like: Likeness) -> DataFrame:
     """``doc_id, key, n_shingles, set_id, keys, point`` of every document.
 
@@ -128,9 +147,7 @@ def index_texts(documents: DataFrame, like: Likeness) -> DataFrame:
                 new = own is not None and own not in met
                 met.add(own)
                 keys.append(meeting_keys(shingles, like).view(np.int64) if new else None)
-                points.append(np.bincount((shingles % np.uint64(COORDINATES)).astype(np.int64),
-                                          minlength=COORDINATES).astype(np.uint32).tobytes()
-                              if new else None)
+                points.append(count_point(shingles).tobytes() if new else None)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["key"], pa.array(sizes, pa.int64()),
                  pa.array(ids, pa.int64()), pa.array(keys, pa.list_(pa.int64())),
@@ -166,12 +183,14 @@ def runs(batches: Iterator[pa.RecordBatch], by: list[str]) -> Iterator[dict[str,
         yield rest
 
 
-def close_pairs(points: np.ndarray, parts: np.ndarray, like: Likeness) -> list[tuple[int, int]]:
+def close_pairs(fine: list[np.ndarray], parts: np.ndarray, like: Likeness) -> list[tuple[int, int]]:
     """Pairs of points of different parts whose sets may be similar enough.
 
     The points, sorted by size, lie in boxes whose upper corners bound the overlap
-    with any member; only boxes that can hold a partner are opened.
+    with any member; only boxes that can hold a partner are opened.  What passes
+    there in few coordinates is bounded again in all that both points have.
     """
+    points = np.stack([fold(point, COORDINATES) for point in fine], dtype=np.int64)
     order = np.lexsort((points[:, 0], points.sum(axis=1)))
     points, parts, sizes = points[order], parts[order], points.sum(axis=1)[order]
     starts = np.arange(0, len(points), BOX)
@@ -187,23 +206,34 @@ def close_pairs(points: np.ndarray, parts: np.ndarray, like: Likeness) -> list[t
         near = near[(near > i) & (near < len(points))]
         near = near[parts[near] != parts[i]]
         shared = np.minimum(points[near], point).sum(axis=1)
-        out.extend((order[i], order[j]) for j in near[shared >= need * (sizes[near] + sizes[i])])
+        for j in near[shared >= need * (sizes[near] + sizes[i])]:
+            a, b = fine[order[i]], fine[order[j]]
+            size = min(len(a), len(b))
+            if np.minimum(fold(a, size), fold(b, size)).sum() >= need * (sizes[i] + sizes[j]):
+                out.append((order[i], order[j]))
     return out
 
 
-def verify(pairs: DataFrame, texts: DataFrame, like: Likeness) -> DataFrame:
-    """The pairs ``a, b`` whose sets link, computed from the whole ``texts``.
+def deal(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``a, pieces`` of every ``a``, and the pairs with the ``piece`` that holds them.
 
     All partners of one ``a`` stream past its set.  Where there are very many, they
     are dealt into pieces that each get the set.
     """
     counted = pairs.groupBy("a").agg(F.ceil(F.count("b") / PIECE * 8).cast("int").alias("pieces"))
-    members = (pairs.join(counted, "a").select(
+    dealt = pairs.join(counted, "a").select(
         "a", "b", F.pmod(F.xxhash64("b"), F.col("pieces")).cast("int").alias("piece"))
-        .join(texts.withColumnRenamed("set_id", "b"), "b"))
-    heads = (counted.select("a", F.explode(F.expr("sequence(0, pieces - 1)")).alias("piece"))
-             .join(texts.withColumnRenamed("set_id", "a"), "a")
-             .withColumn("b", F.lit(None).cast("long")))
+    return counted, dealt
+
+
+def verify(members: DataFrame, heads: DataFrame, like: Likeness) -> DataFrame:
+    """The pairs ``a, b`` whose sets link, computed from whole texts.
+
+    ``members`` has ``a, piece, b`` and the text of ``b``; ``heads`` has ``a, pieces``
+    and the text of ``a``.
+    """
+    heads = heads.select("a", F.explode(F.expr("sequence(0, pieces - 1)")).alias("piece"),
+                         F.lit(None).cast("long").alias("b"), "text")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         head = np.zeros(0, np.uint64)
@@ -219,7 +249,7 @@ def verify(pairs: DataFrame, texts: DataFrame, like: Likeness) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [pa.array([p[k] for p in found], pa.int64()) for k in (0, 1)], ["a", "b"])
 
-    return (members.unionByName(heads).select("a", "piece", "b", "text")
+    return (members.select("a", "piece", "b", "text").unionByName(heads)
             .repartition("a", "piece").sortWithinPartitions("a", "piece", F.col("b").asc_nulls_first())
             .mapInArrow(compare, "a long, b long"))
 
@@ -246,21 +276,28 @@ def link_sets(documents: DataFrame, like: Likeness, sets_path: str,
     sets = documents.sparkSession.read.parquet(sets_path)
     first = sets.where("set_id IS NOT NULL").groupBy("set_id").agg(
         F.min(F.struct("key", "doc_id")).alias("of"))
-    used = met.select("set_id").distinct().join(first, "set_id").select("set_id", "of.key")
-    texts = kept(documents.select("key", "text").join(used, "key")
-                 .select("set_id", "text"), "similar-texts")
-    texts = texts.dropDuplicates(["set_id"])
 
     # Compare each set with the best-connected one that it shares most keys with.
     degree = (met.groupBy("meet").agg(F.count("set_id").alias("sets")).join(met, "meet")
               .groupBy("set_id").agg(F.sum("sets").alias("degree")))
     ranked = met.join(degree, "set_id").withColumn("rank", F.struct("degree", "set_id"))
     heads = ranked.groupBy("meet").agg(F.max("rank").alias("head"))
-    stars = (met.join(heads, "meet").select(F.col("head.set_id").alias("a"),
-                                            F.col("set_id").alias("b"))
-             .where("a != b").groupBy("a", "b").agg(F.count("a").alias("shared"))
-             .groupBy("b").agg(F.max_by("a", F.struct("shared", "a")).alias("a")))
-    links = kept(verify(stars, texts, like), "links")
+    stars = kept(met.join(heads, "meet").select(F.col("head.set_id").alias("a"),
+                                                F.col("set_id").alias("b"))
+                 .where("a != b").groupBy("a", "b").agg(F.count("a").alias("shared"))
+                 .groupBy("b").agg(F.max_by("a", F.struct("shared", "a")).alias("a")), "stars")
+
+    # Each set knows its star before its text is fetched: texts are large, and move less so.
+    counted, dealt = deal(stars)
+    placed = (met.select("set_id").distinct().join(first, "set_id")
+              .select("set_id", F.col("of.key").alias("key"))
+              .join(dealt.withColumnRenamed("b", "set_id"), "set_id", "left")
+              .join(counted.withColumnRenamed("a", "set_id"), "set_id", "left"))
+    texts = kept(documents.select("key", "text").join(placed, "key").dropDuplicates(["key"])
+                 .drop("key"), "similar-texts")
+    links = kept(verify(texts.where("a IS NOT NULL").withColumnRenamed("set_id", "b"),
+                        texts.where("pieces IS NOT NULL").drop("a").withColumnRenamed("set_id", "a"),
+                        like), "links")
     roots = components(links)
 
     # Then compare what still shares a key across components, in pieces.
@@ -282,15 +319,18 @@ def link_sets(documents: DataFrame, like: Likeness, sets_path: str,
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in runs(batches, ["members", "p", "q"]):
             ids = run["set_id"]
-            pairs = close_pairs(np.frombuffer(b"".join(run["point"]), np.uint32).reshape(
-                -1, COORDINATES).astype(np.int64), np.array(run["root"]), like)
+            pairs = close_pairs([np.frombuffer(point, np.uint8) for point in run["point"]],
+                                np.array(run["root"]), like)
             ends = [sorted((ids[i], ids[j])) for i, j in pairs]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([e[k] for e in ends], pa.int64()) for k in (0, 1)], ["a", "b"])
 
     across = (dealt.repartition("members", "p", "q").sortWithinPartitions("members", "p", "q")
               .mapInArrow(search, "a long, b long").distinct())
-    more = kept(verify(kept(across, "candidates"), texts, like), "links")
+    counted, dealt = deal(kept(across, "candidates"))
+    texts = texts.select("set_id", "text")
+    more = kept(verify(dealt.join(texts.withColumnRenamed("set_id", "b"), "b"),
+                       counted.join(texts.withColumnRenamed("set_id", "a"), "a"), like), "links")
     return components(links.unionByName(more))
 
 

@@ -51,6 +51,22 @@ def test_linked_sets_always_share_a_key():
             assert np.intersect1d(similar.meeting_keys(whole, like), similar.meeting_keys(part, like)).size
 
 
+def test_bounds_keep_every_link_and_drop_distant_pairs():
+    like, pick = similar.Likeness(5, 80), np.random.default_rng(4)
+    sets = []
+    for size in (1, 3, 90, 700, 5000, 40000):
+        whole = pick.integers(0, 1 << 63, size, dtype=np.uint64)
+        for kept in (size, size * 19 // 20, size * 9 // 10, size // 2):
+            other = pick.integers(0, 1 << 63, size - kept, dtype=np.uint64)
+            sets.append(np.unique(np.concatenate([pick.permutation(whole)[:kept], other])))
+    shared = {(i, j): len(np.intersect1d(a, b)) / len(np.union1d(a, b))
+              for j, b in enumerate(sets) for i, a in enumerate(sets[:j])}
+    found = similar.close_pairs([similar.count_point(s) for s in sets], np.arange(len(sets)), like)
+    found = {(min(p), max(p)) for p in found}
+    assert {p for p, part in shared.items() if part >= 0.8} <= found
+    assert not any(shared[p] < 0.4 for p in found if len(sets[p[0]]) >= 700)
+
+
 def test_components_of_chains_and_stars(spark):
     pairs = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7)]
     got = {r.node: r.root for r in components(spark.createDataFrame(pairs, "a long, b long")).collect()}
