@@ -119,7 +119,7 @@ def count_point(shingles: np.ndarray) -> np.ndarray:
     size = COORDINATES
     while True:
         counts = np.bincount((shingles % np.uint64(size)).astype(np.int64), minlength=size)
-        if 2 * size >= len(shingles) and counts.max() < 256:
+        if 4 * size >= len(shingles) and counts.max() < 256:
             return counts.astype(np.uint8)
         size *= 2
 
@@ -187,30 +187,32 @@ def close_pairs(fine: list[np.ndarray], parts: np.ndarray, like: Likeness) -> li
     """Pairs of points of different parts whose sets may be similar enough.
 
     The points, sorted by size, lie in boxes whose upper corners bound the overlap
-    with any member; only boxes that can hold a partner are opened.  What passes
+    with any member; only boxes that can hold partners are compared.  What passes
     there in few coordinates is bounded again in all that both points have.
     """
-    points = np.stack([fold(point, COORDINATES) for point in fine], dtype=np.int64)
+    points = np.stack([fold(point, COORDINATES) for point in fine], dtype=np.int32)
     order = np.lexsort((points[:, 0], points.sum(axis=1)))
     points, parts, sizes = points[order], parts[order], points.sum(axis=1)[order]
     starts = np.arange(0, len(points), BOX)
     corners, least = np.maximum.reduceat(points, starts), sizes[starts]
     need = like.percent / (100 + like.percent) - 1e-9
     out = []
-    for i, point in enumerate(points):
-        boxes = np.flatnonzero((starts + BOX > i + 1) & (
-            np.minimum(corners, point).sum(axis=1) >= need * (least + sizes[i])))
-        if len(boxes) == 0:
-            continue
-        near = (starts[boxes][:, None] + np.arange(BOX)).ravel()
-        near = near[(near > i) & (near < len(points))]
-        near = near[parts[near] != parts[i]]
-        shared = np.minimum(points[near], point).sum(axis=1)
-        for j in near[shared >= need * (sizes[near] + sizes[i])]:
-            a, b = fine[order[i]], fine[order[j]]
-            size = min(len(a), len(b))
-            if np.minimum(fold(a, size), fold(b, size)).sum() >= need * (sizes[i] + sizes[j]):
-                out.append((order[i], order[j]))
+    for i, start in enumerate(starts):
+        own = slice(start, start + BOX)
+        near = (np.minimum(corners[i:], corners[i]).sum(axis=1)
+                >= need * (least[i:] + least[i]))
+        for other in starts[i:][near]:
+            box = slice(other, other + BOX)
+            shared = np.minimum(points[own, None], points[None, box]).sum(axis=2)
+            close = ((parts[own, None] != parts[None, box])
+                     & (shared >= need * (sizes[own, None] + sizes[None, box])))
+            for j, k in np.argwhere(close) + (start, other):
+                if j >= k:
+                    continue
+                a, b = fine[order[j]], fine[order[k]]
+                size = min(len(a), len(b))
+                if np.minimum(fold(a, size), fold(b, size)).sum() >= need * (sizes[j] + sizes[k]):
+                    out.append((order[j], order[k]))
     return out
 
 
