@@ -143,6 +143,26 @@ def test_licences_are_stated_or_inherited(spark):
     assert licenses.scan_licences(files.limit(0)).count() == 0
 
 
+def test_whole_licence_texts_headers_and_spdx_lines_are_known(spark):
+    known = licenses.known_templates()
+    texts = {name: max((t for n, t in known if n == name), key=len) for name in (
+        "MIT", "BSD-2-Clause", "BSD-3-Clause", "ISC", "GPL-2.0", "GPL-3.0", "AGPL-3.0", "LGPL-2.1",
+        "Apache-2.0", "MPL-2.0", "CC0-1.0", "CC-BY-4.0", "CC-BY-SA-4.0")}
+    # The holder is made up for the test.
+    rows = [(name, f"{name}/LICENSE", "Copyright (c) 2020 Ada Example\n\n" + " ".join(text.split("\n")[2:]))
+            for name, text in texts.items()]
+    header = next(t for n, t in known if n == "GPL-2.0" and t.startswith("This program"))
+    rows += [("GPL-2.0", "x/a.c", "/* Sorts rows.\n * " + header.replace("\n", "\n * ")
+              + "*/\n\n/* " + prose(1) + " */\nint main;"),
+             ("MIT", "x/b.py", "#!/bin/python\n# SPDX-License-Identifier: MIT\nimport os"),
+             ("GPL-3.0", "x/c.py", "# SPDX-License-Identifier: GPL-3.0-or-later\n"),
+             (None, "x/d.py", "# SPDX-License-Identifier: Example-7\n"), ("MIT", "MIT/src/e.py", "import os")]
+    files = spark.createDataFrame([(i, path, text) for i, (_, path, text) in enumerate(rows)],
+                                  "doc_id long, path string, text string")
+    got = {r.path: r.licence for r in licenses.scan_licences(files).collect()}
+    assert got == {path: name for name, path, _ in rows}
+
+
 def test_every_stage_takes_odd_rows_and_empty_tables(spark, tmp_path):
     docs = odd_documents(spark)
     spark.createDataFrame([(3, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(
