@@ -8,7 +8,8 @@ minima bounds their overlap.  Pairs that pass are verified on their whole texts.
 
 Equal sets are one set from the start.  Sets that meet are first compared with
 the best-connected one among them; all others are compared only across the
-components found so far, so that many near copies don't make many pairs.
+components found so far, so that many near copies don't make many pairs.  Links lead
+nowhere outside a component, so all of them can then be counted within each.
 """
 
 from __future__ import annotations
@@ -36,6 +37,9 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 COORDINATES = 128
 BOX = 32
 PIECE = 4096
+# Sets and shingles of a part of a component whose links are counted in one go.
+PART_SETS = 2048
+PART_SHINGLES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -257,8 +261,10 @@ def verify(members: DataFrame, heads: DataFrame, like: Likeness) -> DataFrame:
 
 
 def link_sets(documents: DataFrame, like: Likeness, sets_path: str,
-              scratch: ExitStack) -> DataFrame:
-    """``node, root`` for every set of shingles that links with another one.
+              scratch: ExitStack) -> tuple[DataFrame, DataFrame]:
+    """``node, root`` for every set of shingles that links with another one, and texts.
+
+    The texts, ``set_id, text``, are one for each such set, and some others.
 
     Writes the index of all documents, without its keys, to ``sets_path``.  Other
     tables last as long as ``scratch``; the keys, by far the largest, go earlier.
@@ -333,12 +339,84 @@ def link_sets(documents: DataFrame, like: Likeness, sets_path: str,
     texts = texts.select("set_id", "text")
     more = kept(verify(dealt.join(texts.withColumnRenamed("set_id", "b"), "b"),
                        counted.join(texts.withColumnRenamed("set_id", "a"), "a"), like), "links")
-    return components(links.unionByName(more))
-
-
-def group_similar(documents: DataFrame, like: Likeness) -> DataFrame:
+    return components(links.unionByName(more)), texts
+
+
+def shared_shingles(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each set on the left shares with each one on the right."""
+    shared = np.zeros((len(left), len(right)), np.int64)
+    sides = [(np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(x) for x in sets]))
+             for sets in (left, right)]
+    common = np.intersect1d(*(shingles for shingles, _ in sides))
+    if left is right:  # what only one set has is shared with none but itself
+        common, times = np.unique(sides[0][0], return_counts=True)
+        common = common[times > 1]
+    places = []
+    for shingles, owner in sides:
+        at = np.searchsorted(common, shingles)
+        known = at < len(common)
+        known[known] = common[at[known]] == shingles[known]
+        order = np.argsort(at[known], kind="stable")
+        places.append((at[known][order], owner[known][order]))
+    for start in range(0, len(common), PIECE):
+        tables = []
+        for (at, owner), sets in zip(places, (left, right), strict=True):
+            part = slice(*np.searchsorted(at, (start, start + PIECE)))
+            table = np.zeros((len(sets), min(PIECE, len(common) - start)), np.float32)
+            table[owner[part], at[part] - start] = 1
+            tables.append(table)
+        shared += (tables[0] @ tables[1].T).astype(np.int64)
+    return shared
+
+
+def count_links(roots: DataFrame, texts: DataFrame, sizes: DataFrame, like: Likeness) -> DataFrame:
+    """``set_id, links``: with how many documents of other sets each set links.
+
+    ``sizes`` has ``set_id, n_shingles, copies``.  Components are cut into parts, and
+    each two parts are compared in one place; the pairs themselves are not kept.
+    """
+    members = roots.select(F.col("node").alias("set_id"), "root").join(sizes, "set_id")
+    parts = members.groupBy("root").agg(F.ceil(F.greatest(
+        F.count("set_id") / PART_SETS, F.sum("n_shingles") / PART_SHINGLES)).cast("int").alias("parts"))
+    dealt = (members.join(parts, "root").withColumn("own", F.pmod("set_id", F.col("parts")).cast("int"))
+             .join(texts, "set_id")
+             .withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))
+             .select("root", F.least("own", "other").alias("p"), F.greatest("own", "other").alias("q"),
+                     "own", "set_id", "copies", "text"))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in runs(batches, ["root", "p", "q"]):
+            sets = [shingle_set(text, like.width) for text in run["text"]]
+            own, ids, copies = (np.array(run[c]) for c in ("own", "set_id", "copies"))
+            sides = [np.flatnonzero(own == run[c][0]) for c in ("p", "q")]
+            if not all(map(len, sides)):
+                continue
+            same = run["p"][0] == run["q"][0]
+            left = [sets[i] for i in sides[0]]
+            right = left if same else [sets[i] for i in sides[1]]
+            shared = shared_shingles(left, right)
+            both = np.add.outer([len(x) for x in left], [len(x) for x in right])
+            linked = like.links(shared, both)
+            if same:
+                np.fill_diagonal(linked, False)
+            found = [(ids[sides[0]], linked @ copies[sides[1]])]
+            if not same:
+                found.append((ids[sides[1]], copies[sides[0]] @ linked))
+            for names, links in found:
+                yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(links, pa.int64())],
+                                                 ["set_id", "links"])
+
+    return (dealt.repartition("root", "p", "q").sortWithinPartitions("root", "p", "q")
+            .mapInArrow(count, "set_id long, links long")
+            .groupBy("set_id").agg(F.sum("links").alias("links")))
+
+
+def group_similar(documents: DataFrame, like: Likeness, with_links: bool = False) -> DataFrame:
     """``doc_id, key, n_shingles, component_id`` of every document.
 
+    ``with_links`` adds ``n_links``, the number of other documents that are similar
+    enough to this one, equal ones included.
+
     ``component_id`` is the smallest ``doc_id`` that links of similar documents lead
     to.  Null, empty and blank texts have no shingles and link with nothing.
     ``key`` comes from the column of that name, a hash that names the row.
@@ -347,17 +425,25 @@ def group_similar(documents: DataFrame, like: Likeness) -> DataFrame:
     bound_batches(spark)
     sets_path = fresh_dir(spark, "shingle-sets")
     with ExitStack() as scratch:
-        roots = link_sets(documents, like, sets_path, scratch)
-    sets = spark.read.parquet(sets_path)
+        roots, texts = link_sets(documents, like, sets_path, scratch)
+        sets = spark.read.parquet(sets_path)
+        if with_links:
+            sizes = sets.where("set_id IS NOT NULL").groupBy("set_id").agg(
+                F.first("n_shingles").alias("n_shingles"), F.count("set_id").alias("copies"))
+            links = sizes.join(count_links(roots, texts, sizes, like), "set_id", "left").select(
+                "set_id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")).checkpoint()
 
     least = (sets.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("least"))
              .join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
              .select("set_id", "least", F.coalesce("root", "set_id").alias("root")))
     smallest = least.groupBy("root").agg(F.min("least").alias("smallest"))
     final = least.join(smallest, "root").select("set_id", "smallest")
+    if with_links:
+        final = final.join(links, "set_id")
     return sets.select("doc_id", "key", "n_shingles", "set_id").join(
         final, "set_id", "left").select(
-        "doc_id", "key", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"))
+        "doc_id", "key", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"),
+        *([F.coalesce("n_links", F.lit(0)).alias("n_links")] if with_links else []))
 
 
 def keep_one(documents: DataFrame, like: Likeness = Likeness()) -> DataFrame:
@@ -376,7 +462,7 @@ def keep_one(documents: DataFrame, like: Likeness = Likeness()) -> DataFrame:
 
 
 def group_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Groups of documents that share at least 85% of their shingles of four words."""
+    """Groups and links of documents that share at least 85% of their shingles of four words."""
     documents = read_table(spark, root, "documents").select(
         "doc_id", "text", document_key().alias("key"))
-    return group_similar(documents, Likeness(4, 85)).drop("key")
+    return group_similar(documents, Likeness(4, 85), with_links=True).drop("key")

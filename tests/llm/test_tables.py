@@ -41,6 +41,26 @@ def test_groups_match_all_pairs(spark):
     assert got == {i: (len(s), r) for i, (s, r) in enumerate(zip(sets, root, strict=True))}
 
 
+def test_every_link_is_counted(spark, monkeypatch):
+    pick, texts = random.Random(6), []
+    for base, copies in ((1, 40), (2, 5), (3, 1)):
+        words = prose(base, 120).split()
+        for _ in range(copies):
+            copy = list(words)
+            for _ in range(pick.randrange(4)):
+                copy[pick.randrange(len(copy))] = f"new{pick.randrange(9)}"
+            texts.append(" ".join(copy))
+    texts += [texts[0], texts[0], "", None]
+    sets = [shingles(t, 4) if t else set() for t in texts]
+    want = {i: sum(i != j and bool(a) and 100 * len(a & b) >= 85 * len(a | b) for j, b in enumerate(sets))
+            for i, a in enumerate(sets)}
+    docs = documents(spark, texts).withColumn("key", F.xxhash64("doc_id"))
+    for part in (similar.PART_SETS, 7):
+        monkeypatch.setattr(similar, "PART_SETS", part)
+        got = similar.group_similar(docs, similar.Likeness(4, 85), with_links=True)
+        assert {r.doc_id: r.n_links for r in got.collect()} == want
+
+
 def test_linked_sets_always_share_a_key():
     like, pick = similar.Likeness(4, 85), np.random.default_rng(3)
     for size in [*range(1, 40), 100, 500, 3000]:
