@@ -230,7 +230,9 @@ def read_archives(index: DataFrame) -> DataFrame:
             (n, pa.int64() if kind == "long" else pa.string())
             for n, kind in (field.split(" ") for field in RECORD_TYPE.split(", "))]))
 
-    return index.select("bundle").distinct().mapInArrow(read, RECORD_TYPE)
+    # Names are few bytes for much work: only a given number of partitions keeps them apart.
+    bundles = index.select("bundle").distinct()
+    return bundles.repartition(max(1, bundles.count()), "bundle").mapInArrow(read, RECORD_TYPE)
 
 
 def archive_pages(spark: SparkSession, root: str) -> DataFrame:

@@ -151,6 +151,15 @@ def test_search_matches_all_products(spark):
     assert nearest.top_products(whole.limit(0), whole.limit(0)).count() == 0
 
 
+def test_bundles_are_read_in_several_tasks(spark, tmp_path):
+    pages = spark.createDataFrame([(1, "u", "text")], "page_id long, url string, html string")
+    index = archives.write_archives(pages, str(tmp_path / "0"))
+    for i in range(1, 6):
+        index = index.unionByName(archives.write_archives(pages, str(tmp_path / str(i))))
+    read = archives.read_archives(index).withColumn("task", F.spark_partition_id()).collect()
+    assert len(read) == 6 and len({r.task for r in read}) > 1
+
+
 def test_licences_are_stated_or_inherited(spark):
     files = spark.createDataFrame([
         (1, "a/LICENSE", "x\nReleased under the MIT License."), (2, "a/b/c.txt", "text"),
