@@ -412,8 +412,9 @@ def count_links(roots: DataFrame, texts: DataFrame, sizes: DataFrame, like: Like
 
 
 def group_similar(documents: DataFrame, like: Likeness, with_links: bool = False) -> DataFrame:
-    """``doc_id, key, n_shingles, component_id`` of every document.
+    """``doc_id, key, n_shingles, component_id, root`` of every document.
 
+    ``root`` names the group even where documents repeat ids; it is null without words.
     ``with_links`` adds ``n_links``, the number of other documents that are similar
     enough to this one, equal ones included.
 
@@ -437,12 +438,12 @@ def group_similar(documents: DataFrame, like: Likeness, with_links: bool = False
              .join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
              .select("set_id", "least", F.coalesce("root", "set_id").alias("root")))
     smallest = least.groupBy("root").agg(F.min("least").alias("smallest"))
-    final = least.join(smallest, "root").select("set_id", "smallest")
+    final = least.join(smallest, "root").select("set_id", "root", "smallest")
     if with_links:
         final = final.join(links, "set_id")
     return sets.select("doc_id", "key", "n_shingles", "set_id").join(
         final, "set_id", "left").select(
-        "doc_id", "key", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"),
+        "doc_id", "key", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"), "root",
         *([F.coalesce("n_links", F.lit(0)).alias("n_links")] if with_links else []))
 
 
@@ -453,8 +454,8 @@ def keep_one(documents: DataFrame, like: Likeness = Likeness()) -> DataFrame:
     words are in no group.
     """
     groups = group_similar(documents.select("doc_id", "text", document_key().alias("key")), like)
-    alone = F.when(F.col("component_id").isNull(), F.col("key"))
-    chosen = (groups.groupBy("component_id", alone.alias("alone"))
+    alone = F.when(F.col("root").isNull(), F.col("key"))
+    chosen = (groups.groupBy("root", alone.alias("alone"))
               .agg(F.min(F.struct("doc_id", "key")).alias("chosen"))
               .select(F.col("chosen.key").alias("similar_key")).distinct())
     return (documents.join(chosen, document_key() == F.col("similar_key"))
@@ -465,4 +466,4 @@ def group_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups and links of documents that share at least 85% of their shingles of four words."""
     documents = read_table(spark, root, "documents").select(
         "doc_id", "text", document_key().alias("key"))
-    return group_similar(documents, Likeness(4, 85), with_links=True).drop("key")
+    return group_similar(documents, Likeness(4, 85), with_links=True).drop("key", "root")

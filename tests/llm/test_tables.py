@@ -61,6 +61,12 @@ def test_every_link_is_counted(spark, monkeypatch):
         assert {r.doc_id: r.n_links for r in got.collect()} == want
 
 
+def test_unlike_documents_with_one_id_both_stay(spark):
+    docs = documents(spark, [prose(1), prose(2), prose(2)]).withColumn("doc_id", F.lit(7).cast("long"))
+    assert {r.text for r in similar.keep_one(docs).collect()} == {prose(1), prose(2)}
+    assert similar.keep_one(docs).count() == 2
+
+
 def test_linked_sets_always_share_a_key():
     like, pick = similar.Likeness(4, 85), np.random.default_rng(3)
     for size in [*range(1, 40), 100, 500, 3000]:
