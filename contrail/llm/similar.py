@@ -3,7 +3,7 @@
 Shingles are hashed into groups.  Two sets that are similar enough differ in at
 most D shingles, so with more than D groups they agree in a whole group: the
 contents of the groups are the keys by which sets meet.  Where sets meet, their
-counts per group are points in a small tree of boxes, and the sum of coordinate
+counts per group are points in a flat list of boxes, and the sum of coordinate
 minima bounds their overlap.  Pairs that pass are verified on their whole texts.
 
 Equal sets are one set from the start.  Sets that meet are first compared with
