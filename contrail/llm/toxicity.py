@@ -272,7 +272,7 @@ def score_text(text: str | None, model: ToxicityModel | None,
     """A text's score and its toxic spans.
 
     Spans are character offsets into the text, one for each run of words that
-    are toxic with at least the probability ``least``.
+    are toxic with at least the probability ``least``, whatever the text's score.
     """
     if model is None:
         return 0.0, []
@@ -281,14 +281,13 @@ def score_text(text: str | None, model: ToxicityModel | None,
     found = marginals(words, model)
     score = 1 / (1 + math.exp(-model.level - model.slope * evidence(words, found)))
     spans: list[tuple[int, int, float]] = []
-    if score >= 0.5:
-        inside = False
-        for p, word in zip(found, LETTERS.finditer(low), strict=False):
-            if p >= least and inside:
-                spans[-1] = (spans[-1][0], word.end(), max(p, spans[-1][2]))
-            elif p >= least:
-                spans.append((word.start(), word.end(), p))
-            inside = p >= least
+    inside = False
+    for p, word in zip(found, LETTERS.finditer(low), strict=False):
+        if p >= least and inside:
+            spans[-1] = (spans[-1][0], word.end(), max(p, spans[-1][2]))
+        elif p >= least:
+            spans.append((word.start(), word.end(), p))
+        inside = p >= least
     return score, spans
 
 

@@ -61,6 +61,9 @@ def test_toxic_words_are_found_and_placed(spark):
     assert all((r.toxicity.score >= 0.5) == bool(r.doc_id % 2) for r in rows)
     spans = [r.text[s.start:s.stop] for r in rows for s in r.toxicity.spans]
     assert spans and all("grobnik" in s for s in spans)
+    model.slope, model.level = 0.0, -5.0
+    found = [toxicity.score_text(r.text, model) for r in rows if r.toxicity.spans]
+    assert all(score < 0.5 and marked for score, marked in found)
 
 
 def test_marginals_match_all_paths():
