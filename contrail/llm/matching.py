@@ -1,13 +1,13 @@
 """Language-model scores by partial matching: how well bytes follow from those before them.
 
-A text is read as its words, each ended by a space, and a line break at the end.  A byte's
-context is what stands before it in its word, up to ``ORDER`` bytes.  The trie of contexts
-is a table: each entry holds the context backwards and the byte that follows, so that a
-shorter context is a beginning of a longer one.  A byte that its context never met in
+A text is read as its words with single spaces between them, and a line break at the end.
+A byte's context is what stands before it, up to ``ORDER`` bytes, across words.  The trie of
+contexts is a table: each entry holds the context backwards and the byte that follows, so
+that a shorter context is a beginning of a longer one.  A byte that its context never met in
 training escapes to the next shorter one, where the bytes of the longer one no longer count.
 
-Each distinct word is scored once.  Words that make up a fixed share of all tokens, so that
-there can't be many, are broadcast; a document's other words meet their scores in a join.
+Texts are dealt into groups of like size.  A group asks for each of its distinct entries and
+words once, learns their probabilities from all groups' counts, and adds them up by text.
 """
 
 from __future__ import annotations
@@ -18,23 +18,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.llm.batches import bound_batches, id_fold, written
 from contrail.sources.tables import read_table
 
-ORDER = 5
+ORDER = 6
 END = b"\n"
 LOWER = bytes(range(256)).lower()
-# Words are scored in groups of about this size; contexts likewise.
-GROUP_WORDS = 200_000
-GROUP_CONTEXTS = 2_000_000
-# A word is frequent if it is at least one in so many tokens, and not longer than this.
-FREQUENT = 500_000
-FREQUENT_BYTES = 64
-# Distinct words that a task counts before it hands them on.
-HELD_WORDS = 300_000
+# Texts meet in groups of about so many bytes; a task weighs about so many entries.
+GROUP_BYTES = 16 << 20
+GROUP_ENTRIES = 1_000_000
+# Texts of a group are turned into entries in pieces of this size.
+PIECE_BYTES = 1 << 20
+ASK_TYPE = "block long, entry long, word binary, n long"
 
 
 def words_of(text: bytes | None) -> list[bytes]:
@@ -42,74 +41,61 @@ def words_of(text: bytes | None) -> list[bytes]:
     return [*(text or b"").translate(LOWER).split(), END]
 
 
-def count_words(documents: DataFrame) -> DataFrame:
-    """``word, n``: every word and how often the documents marked as ``trained`` hold it."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, other = Counter(), set()
-        for batch in batches:
-            for text, trained in zip(batch["text"].to_pylist(), batch["trained"].to_pylist(),
-                                     strict=True):
-                (known if trained else other).update(words_of(text))
-                if len(known) + len(other) > HELD_WORDS:
-                    yield rows(known, other)
-                    known, other = Counter(), set()
-        yield rows(known, other)
+def pieces(texts: pa.ChunkedArray) -> Iterator[tuple[int, list[list[bytes]]]]:
+    """The words of some texts at a time, with the first one's number."""
+    start, size, held = 0, 0, []
+    for i, text in enumerate(t.as_py() for t in texts):
+        held.append(words_of(text))
+        size += len(text or b"")
+        if size >= PIECE_BYTES:
+            yield start, held
+            start, size, held = i + 1, 0, []
+    if held:
+        yield start, held
 
-    def rows(known: Counter, other: set) -> pa.RecordBatch:
-        more = list(other - known.keys())
-        return pa.RecordBatch.from_arrays(
-            [pa.array([*known, *more], pa.binary()),
-             pa.array([*known.values(), *[0] * len(more)], pa.int64())], ["word", "n"])
 
-    return (documents.select("text", "trained").mapInArrow(count, "word binary, n long")
-            .groupBy("word").agg(F.sum("n").alias("n")))
+def byte_entries(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """An entry for each byte of the texts, and the text's number.
 
-
-def byte_entries(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """An entry for each byte of the words and the space after each, and its word's number.
-
-    An entry is a number: the context backwards, filled up with zeros, then the byte.
+    An entry is a number: the context backwards, then the byte.  Zeros stand before a text.
     """
-    line = np.frombuffer(b" " * ORDER + b" ".join(words) + b" ", np.uint8)
-    n = len(line) - ORDER
-    entries, inside = np.zeros(n, np.int64), np.ones(n, bool)
+    joined = [b" ".join(words) for words in texts]
+    line = np.frombuffer(b"".join(bytes(ORDER) + t for t in joined), np.uint8)
+    sizes = np.array([len(t) for t in joined])
+    owner = np.repeat(np.arange(len(texts)), sizes)
+    at = np.arange(len(owner)) + (owner + 1) * ORDER
+    entries = np.zeros(len(line) - ORDER, np.int64)
     for back in range(1, ORDER + 1):
-        before = line[ORDER - back:ORDER - back + n]
-        entries = entries << 8 | np.where(inside, before, 0)
-        inside &= before != 32
-    spaces = line[ORDER:] == 32
-    return entries << 8 | line[ORDER:], np.cumsum(spaces) - spaces
-
-
-def pieces(words: list[bytes]) -> Iterator[slice]:
-    """The words in runs of about a million bytes."""
-    ends = np.cumsum([len(w) for w in words]) >> 20
-    starts = np.flatnonzero(np.diff(ends, prepend=-1))
-    yield from (slice(a, b) for a, b in zip(starts, [*starts[1:], len(words)], strict=True))
-
-
-def entries_of_group(table: pa.Table) -> pa.Table:
-    """The distinct entries of a group of words, with their counts in training."""
-    words, n = table["word"].to_pylist(), table["n"].to_numpy()
-    found = np.zeros(0, np.int64), np.zeros(0)
-    for part in pieces(words):
-        entries, owner = byte_entries(words[part])
-        entries, at = np.unique(np.append(found[0], entries), return_inverse=True)
-        found = entries, np.bincount(at, np.append(found[1], n[part][owner]))
-    return pa.table({"group": np.full(len(found[0]), table["group"][0].as_py()),
-                     "entry": found[0], "n": found[1].astype(np.int64)})
-
-
-def sums(at: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
-    return np.bincount(at, values, size)
+        entries = entries << 8 | line[ORDER - back:len(line) - back]
+    return (entries << 8 | line[ORDER:])[at - ORDER], owner
+
+
+def asks_of_group(table: pa.Table) -> pa.Table:
+    """The distinct entries and words of a group of texts, with their counts in training."""
+    found, words = [], Counter()
+    for learn in (True, False):
+        for _, texts in pieces(table.filter(table["trained"] if learn else pc.invert(
+                table["trained"]))["text"]):
+            entries, n = np.unique(byte_entries(texts)[0], return_counts=True)
+            found.append((entries, n * learn))
+            for own in texts:
+                words.update(own if learn else dict.fromkeys(own, 0))
+    entries, at = np.unique(np.concatenate([e for e, _ in found]), return_inverse=True)
+    n = np.bincount(at, np.concatenate([n for _, n in found])).astype(np.int64)
+    none = pa.nulls(len(entries), pa.binary())
+    return pa.table({
+        "block": np.full(len(entries) + len(words), table["block"][0].as_py()),
+        "entry": pa.chunked_array([pa.array(entries), pa.nulls(len(words), pa.int64())]),
+        "word": pa.chunked_array([none, pa.array(list(words), pa.binary())]),
+        "n": np.concatenate([n, np.fromiter(words.values(), np.int64, len(words))])})
 
 
 def log_probabilities(entries: np.ndarray, n: np.ndarray, pairs: np.ndarray) -> np.ndarray:
     """The logarithm (base 10) of each entry's probability, longest context first.
 
     ``pairs`` counts each byte after each single byte.  ``entries`` must be distinct and
-    hold all those whose contexts end in the same two bytes.  A context escapes with as
-    many counts as it has met different bytes.
+    hold all those whose contexts end in the same two bytes.  Each different byte that a
+    context has met gives half a count to the escape.
     """
     logs, still = np.zeros(len(entries)), np.ones(len(entries), bool)
     # The present order's entries: their numbers, counts, and place for each entry asked for.
@@ -118,77 +104,81 @@ def log_probabilities(entries: np.ndarray, n: np.ndarray, pairs: np.ndarray) ->
     hidden = gone = np.zeros(len(entries))
     for order in range(ORDER, -1, -1):
         contexts, own = np.unique(keys >> 8, return_inverse=True)
-        total = sums(own, counts, len(contexts))
-        kinds = sums(own, counts > 0, len(contexts))
+        total = np.bincount(own, counts, len(contexts))
+        kinds = np.bincount(own, counts > 0, len(contexts))
         mine = own[place]
         left, new = total[mine] - hidden, kinds[mine] - gone
         hit, miss = still & (counts[place] > 0), still & (counts[place] == 0) & (new > 0)
-        logs[hit] += np.log10(counts[place][hit] / (left + new)[hit])
-        logs[miss] += np.log10(new[miss] / (left + new)[miss])
+        logs[hit] += np.log10((counts[place][hit] - 0.5) / left[hit])
+        logs[miss] += np.log10(new[miss] / 2 / left[miss])
         still &= ~hit
         gone = kinds[mine]
         if order:
             shorter = keys >> 16 << 8 | keys & 255
             if order > 2:
                 keys, at = np.unique(shorter, return_inverse=True)
-                below = sums(at, counts, len(keys))
+                below = np.bincount(at, counts, len(keys))
             else:
-                # Contexts of one byte and of none are shared by all groups.
+                # Contexts of one byte and of none are shared by all tasks.
                 at, below = shorter, (pairs if order == 2 else pairs.sum(axis=0)).ravel()
                 keys = np.arange(len(below))
-            hidden = sums(own, np.where(counts > 0, below[at], 0), len(contexts))[mine]
+            hidden = np.bincount(own, np.where(counts > 0, below[at], 0), len(contexts))[mine]
             counts, place = below, at[place]
     unseen = 256 - (pairs.sum(axis=0) > 0).sum()
     logs[still] -= math.log10(max(unseen, 1))
     return logs
 
 
-def score_words(words: DataFrame) -> DataFrame:
-    """``word, n, score``: the log-probability of each word of ``count_words``.
+def weigh_entries(asked: DataFrame) -> DataFrame:
+    """``entry, log``: the log-probability of each distinct entry.
 
-    A group of words asks for each of its entries once.  All entries whose contexts end
-    in the same two bytes lie in one task; counts of the at most 65,536 pairs of bytes are
-    what all tasks share.
+    All entries whose contexts end in the same two bytes lie in one task; counts of the at
+    most 65,536 pairs of bytes are what all tasks share.
     """
-    groups = 1 + words.count() // GROUP_WORDS
-    grouped = words.withColumn("group", F.pmod(F.xxhash64("word"), F.lit(groups)))
-    with written(grouped.groupBy("group").applyInArrow(
-            entries_of_group, "group long, entry long, n long"), "byte-entries") as asked:
-        entry = F.col("entry")
-        pairs = np.zeros((256, 256))
-        for pair, n in asked.groupBy(
-                (F.shiftright(entry, 8 * ORDER) * 256 + entry % 256).alias("pair")).agg(
-                F.sum("n")).collect():
-            pairs[pair >> 8, pair & 255] = n
-        shared = words.sparkSession.sparkContext.broadcast(pairs)
-
-        def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            rows = list(batches)
-            if rows:
-                entries, n = (np.concatenate([b[c].to_numpy() for b in rows])
-                              for c in ("entry", "n"))
-                logs = log_probabilities(entries, n, shared.value)
-                yield pa.RecordBatch.from_arrays([pa.array(entries), pa.array(logs)],
-                                                 ["entry", "log"])
-
-        def add_up(group: pa.Table, logs: pa.Table) -> pa.Table:
-            entries, log = logs["entry"].to_numpy(), logs["log"].to_numpy()
-            order = np.argsort(entries)
-            entries, log = entries[order], log[order]
-            words, scores = group["word"].to_pylist(), []
-            for part in pieces(words):
-                found, owner = byte_entries(words[part])
-                scores.append(np.bincount(owner, log[np.searchsorted(entries, found)]))
-            return pa.table({"word": group["word"], "n": group["n"],
-                             "score": np.concatenate(scores)})
-
-        distinct = asked.groupBy("entry").agg(F.sum("n").alias("n"))
-        tasks = 1 + asked.count() // GROUP_CONTEXTS
-        logs = (distinct.repartition(tasks, F.shiftright(entry, 8 * (ORDER - 1)))
-                .mapInArrow(weigh, "entry long, log double"))
-        answered = asked.select("group", "entry").join(logs, "entry")
-        return (grouped.groupBy("group").cogroup(answered.groupBy("group"))
-                .applyInArrow(add_up, "word binary, n long, score double").checkpoint())
+    entry = F.col("entry")
+    pairs = np.zeros((256, 256))
+    for pair, n in asked.groupBy(
+            (F.shiftright(entry, 8 * ORDER) * 256 + entry % 256).alias("pair")).agg(
+            F.sum("n")).collect():
+        pairs[pair >> 8, pair & 255] = n
+    shared = asked.sparkSession.sparkContext.broadcast(pairs)
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = list(batches)
+        if rows:
+            entries, n = (np.concatenate([b[c].to_numpy() for b in rows]) for c in ("entry", "n"))
+            logs = log_probabilities(entries, n, shared.value)
+            yield pa.RecordBatch.from_arrays([pa.array(entries), pa.array(logs)], ["entry", "log"])
+
+    kinds = asked.agg(F.approx_count_distinct("entry")).first()[0]
+    return (asked.groupBy("entry").agg(F.sum("n").alias("n"))
+            .repartition(1 + min(kinds // GROUP_ENTRIES, 1 << 16),
+                         F.shiftright(entry, 8 * (ORDER - 1)))
+            .mapInArrow(weigh, "entry long, log double"))
+
+
+def add_up(texts: pa.Table, answers: pa.Table) -> pa.Table:
+    """The sums of each text of a group, from the answers to what the group asked."""
+    of_words = pc.is_valid(answers["word"])
+    spelt, known = answers.filter(of_words), answers.filter(pc.invert(of_words))
+    words = dict(zip(spelt["word"].to_pylist(), zip(
+        spelt["n"].to_pylist(), spelt["log"].to_pylist(), strict=True), strict=True))
+    entries, logs = known["entry"].to_numpy(), known["log"].to_numpy()
+    order = np.argsort(entries)
+    entries, logs = entries[order], logs[order]
+    scores, sums = np.zeros(len(texts)), []
+    for start, part in pieces(texts["text"]):
+        found, owner = byte_entries(part)
+        distinct, at = np.unique(found, return_inverse=True)
+        scores[start:start + len(part)] = np.bincount(
+            owner, logs[np.searchsorted(entries, distinct)][at])
+        for own in part:
+            met = [words[w] for w in own]
+            sums.append((len(own), sum(n > 0 for n, _ in met), math.fsum(b for _, b in met)))
+    n_tokens, n_known, base = zip(*sums, strict=True) if sums else ((), (), ())
+    return pa.table({"doc_id": texts["doc_id"], "n_tokens": pa.array(n_tokens, pa.int64()),
+                     "n_known": pa.array(n_known, pa.int64()),
+                     "base_score": pa.array(base, pa.float64()), "score": scores})
 
 
 def score_texts(documents: DataFrame, trained: Column) -> DataFrame:
@@ -200,64 +190,27 @@ def score_texts(documents: DataFrame, trained: Column) -> DataFrame:
     log-probability if tokens were drawn singly with one added to every count.  Repeated
     rows each have their result.
     """
-    spark = documents.sparkSession
-    bound_batches(spark)
+    bound_batches(documents.sparkSession)
     rows = documents.select("doc_id", F.col("text").cast("binary").alias("text"),
-                            F.coalesce(trained, F.lit(False)).alias("trained"),
-                            F.xxhash64("text").alias("copy"))
-    with written(count_words(rows), "word-counts") as counted:
-        total, kinds = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-        words = score_words(counted)
-    base = F.log10((F.col("n") + 1) / F.lit(float(total + kinds + 1)))
-    words = words.select("word", "score", base.alias("base"), (F.col("n") > 0).cast("long")
-                         .alias("known"), (F.col("n") * FREQUENT >= max(total, 1)).alias("often"))
-    often = F.col("often") & (F.length("word") <= FREQUENT_BYTES)
-    shared = spark.sparkContext.broadcast({
-        bytes(r.word): (r.known, r.base, r.score) for r in words.where(often).collect()})
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row of sums per document, and one per word that isn't frequent."""
-        frequent = shared.value
-        for batch in batches:
-            out = []
-            for i, text in enumerate(batch["text"].to_pylist()):
-                known, low, high = 0, 0.0, 0.0
-                found = Counter(words_of(text))
-                for word, n in found.items():
-                    if word in frequent:
-                        k, b, s = frequent[word]
-                        known, low, high = known + n * k, low + n * b, high + n * s
-                    else:
-                        out.append((i, word, n, 0, 0, 0.0, 0.0))
-                # No word holds a space, so this one meets none, nor one of another row.
-                out.append((i, b" %d" % batch["copy"][i].as_py(), 1, found.total(), known,
-                            low, high))
-            at, *columns = zip(*out, strict=True)
-            types = (pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64())
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].take(pa.array(at)), batch["copy"].take(pa.array(at)),
-                 *(pa.array(c, t) for c, t in zip(columns, types, strict=True))],
-                ["doc_id", "copy", "word", "times", "n_tokens", "n_known", "low", "high"])
-
-    parts = rows.select("doc_id", "text", "copy").mapInArrow(
-        split, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, copy long, "
-               "word binary, times long, n_tokens long, n_known long, low double, high double")
-
-    def with_rest(own: str, per_word: str) -> Column:
-        return F.sum(F.col(own) + F.coalesce(F.col("times") * F.col(per_word), F.lit(0)))
-
-    copies = F.count_if(F.col("n_tokens") > 0)
-    whole = parts.join(words.where(~often).drop("often"), "word", "left").groupBy(
-        "doc_id", "copy").agg(
-        copies.alias("copies"), F.sum("n_tokens").alias("n_tokens"),
-        with_rest("n_known", "known").alias("n_known"), with_rest("low", "base").alias("base"),
-        with_rest("high", "score").alias("score"))
-    return whole.select(
-        "doc_id", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int"))).alias("one"),
-        *(F.floor(F.col(c) / F.col("copies")).alias(c) for c in ("n_tokens", "n_known")),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") / F.col("copies")).alias("base_score"),
-        (F.col("score") / F.col("copies")).alias("score")).drop("one")
+                            F.coalesce(trained, F.lit(False)).alias("trained"))
+    size = rows.agg(F.sum(F.length("text"))).first()[0] or 0
+    grouped = rows.withColumn("block", F.pmod(
+        F.xxhash64("doc_id", "text"), F.lit(1 + size // GROUP_BYTES))).groupBy("block")
+    with written(grouped.applyInArrow(asks_of_group, ASK_TYPE), "language-asks") as asked:
+        entries, words = asked.where("word IS NULL"), asked.where("word IS NOT NULL")
+        counts = words.groupBy("word").agg(F.sum("n").alias("total"))
+        tokens, kinds = counts.agg(F.coalesce(F.sum("total"), F.lit(0)),
+                                   F.count_if(F.col("total") > 0)).first()
+        base = F.log10((F.col("total") + 1) / F.lit(float(tokens + kinds + 1)))
+        answers = entries.join(weigh_entries(entries), "entry").select(
+            "block", "entry", "word", "n", "log").unionByName(
+            words.join(counts, "word").select("block", "entry", "word", F.col("total").alias("n"),
+                                              base.alias("log")))
+        doc_id = documents.schema["doc_id"].dataType.simpleString()
+        return (grouped.cogroup(answers.groupBy("block"))
+                .applyInArrow(add_up, f"doc_id {doc_id}, n_tokens long, n_known long, "
+                                      "base_score double, score double")
+                .withColumn("train_tokens", F.lit(tokens).cast("long")).checkpoint())
 
 
 def score_documents(spark: SparkSession, root: str) -> DataFrame:

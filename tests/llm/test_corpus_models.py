@@ -106,34 +106,33 @@ def test_trie_of_no_conversations_is_empty(spark):
 
 def plain_scores(texts: list, trained: list) -> list:
     """Each text's score, byte by byte from counters of all contexts."""
-    words = [[*(t or "").encode().lower().split(), b"\n"] for t in texts]
+    lines = [bytes(matching.ORDER) + b" ".join([*(t or "").encode().lower().split(), b"\n"])
+             for t in texts]
     contexts = defaultdict(Counter)
-    for own, learn in zip(words, trained, strict=True):
-        for line in (b" " + w + b" " for w in own if learn):
-            for i in range(1, len(line)):
-                for j in range(min(matching.ORDER, i) + 1):
-                    contexts[line[i - j:i]][line[i]] += 1
+    for line in (own for own, learn in zip(lines, trained, strict=True) if learn):
+        for i in range(matching.ORDER, len(line)):
+            for j in range(matching.ORDER + 1):
+                contexts[line[i - j:i]][line[i]] += 1
 
     def log(before: bytes, byte: int) -> float:
         out, seen = 0.0, set()
         for start in range(len(before) + 1):
             left = {b: n for b, n in contexts[before[start:]].items() if b not in seen}
             if byte in left:
-                return out + math.log10(left[byte] / (sum(left.values()) + len(left)))
+                return out + math.log10((left[byte] - 0.5) / sum(left.values()))
             if left:
-                out += math.log10(len(left) / (sum(left.values()) + len(left)))
+                out += math.log10(len(left) / 2 / sum(left.values()))
                 seen |= set(left)
         return out - math.log10(256 - len(seen))
 
-    return [sum(log(line[max(0, i - matching.ORDER):i], line[i])
-                for w in own for line in [b" " + w + b" "] for i in range(1, len(line)))
-            for own in words]
+    return [sum(log(line[i - matching.ORDER:i], line[i])
+                for i in range(matching.ORDER, len(line))) for line in lines]
 
 
-@pytest.mark.parametrize("frequent", [20, 500_000])
-def test_scores_match_a_plain_model(spark, monkeypatch, frequent):
-    monkeypatch.setattr(matching, "FREQUENT", frequent)
-    monkeypatch.setattr(matching, "GROUP_WORDS", 50)
+@pytest.mark.parametrize("size", [300, 1 << 20])
+def test_scores_match_a_plain_model(spark, monkeypatch, size):
+    for bound in ("GROUP_BYTES", "PIECE_BYTES", "GROUP_ENTRIES"):
+        monkeypatch.setattr(matching, bound, size)
     texts = [prose(i, 30, "fr" if i % 2 else "en") for i in range(30)] + ["", None, "ZZ \x00\x00q 漢字"]
     trained = [i % 7 != 2 for i in range(len(texts))]
     got = {r.doc_id: r for r in matching.score_texts(
@@ -149,6 +148,15 @@ def test_scores_match_a_plain_model(spark, monkeypatch, frequent):
             (counts[w] + 1) / (counts.total() + len(counts) + 1)) for w in own))
 
 
+def test_word_order_makes_new_texts_likelier(spark):
+    phrases = [prose(i, 4) for i in range(60)]
+    texts = [" ".join(random.Random(i).choices(phrases, k=20)) for i in range(400)]
+    got = matching.score_texts(documents(spark, texts), F.col("doc_id") % 7 != 2)
+    held_out = got.where("doc_id % 7 = 2 AND n_known = n_tokens").agg(
+        F.sum("score"), F.sum("base_score")).first()
+    assert held_out[0] > held_out[1]
+
+
 def test_scores_of_odd_rows(spark):
     rows = matching.score_texts(odd_documents(spark), F.col("doc_id") > 2).collect()
     assert len(rows) == 9 and all(r.score < 0 and math.isfinite(r.score) for r in rows)
