@@ -1,8 +1,8 @@
 """Language-model scores by partial matching: how well bytes follow from those before them.
 
 A text is read as its words with single spaces between them, and a line break at the end.
-A byte's context is what stands before it, up to ``ORDER`` bytes, across words.  The trie of
-contexts is a table: each entry holds the context backwards and the byte that follows, so
+A byte's context is the five bytes before it, across words, and a sixth where those five lie
+in one word, which keeps the distinct contexts few.  The trie of contexts is a table: each entry holds the context backwards and the byte that follows, so
 that a shorter context is a beginning of a longer one.  A byte that its context never met in
 training escapes to the next shorter one, where the bytes of the longer one no longer count.
 
@@ -29,10 +29,12 @@ ORDER = 6
 END = b"\n"
 LOWER = bytes(range(256)).lower()
 # Texts meet in groups of about so many bytes; a task weighs about so many entries.
-GROUP_BYTES = 16 << 20
+GROUP_BYTES = 32 << 20
 GROUP_ENTRIES = 1_000_000
 # Texts of a group are turned into entries in pieces of this size.
 PIECE_BYTES = 1 << 20
+# Entries of so many pieces are held before they are merged.
+HELD_PIECES = 8
 ASK_TYPE = "block long, entry long, word binary, n long"
 
 
@@ -57,7 +59,8 @@ def pieces(texts: pa.ChunkedArray) -> Iterator[tuple[int, list[list[bytes]]]]:
 def byte_entries(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     """An entry for each byte of the texts, and the text's number.
 
-    An entry is a number: the context backwards, then the byte.  Zeros stand before a text.
+    An entry is a number: the context backwards, then the byte.  Zeros stand before a text
+    and for a sixth byte that doesn't count.
     """
     joined = [b" ".join(words) for words in texts]
     line = np.frombuffer(b"".join(bytes(ORDER) + t for t in joined), np.uint8)
@@ -65,11 +68,20 @@ def byte_entries(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     owner = np.repeat(np.arange(len(texts)), sizes)
     at = np.arange(len(owner)) + (owner + 1) * ORDER
     entries = np.zeros(len(line) - ORDER, np.int64)
-    for back in range(1, ORDER + 1):
-        entries = entries << 8 | line[ORDER - back:len(line) - back]
+    one_word = np.ones(len(entries), bool)
+    for back in range(1, ORDER):
+        before = line[ORDER - back:len(line) - back]
+        entries = entries << 8 | before
+        one_word &= before != 32
+    entries = entries << 8 | np.where(one_word, line[:-ORDER], 0)
     return (entries << 8 | line[ORDER:])[at - ORDER], owner
 
 
+def merge_counts(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    entries, at = np.unique(np.concatenate([e for e, _ in found]), return_inverse=True)
+    return entries, np.bincount(at, np.concatenate([n for _, n in found])).astype(np.int64)
+
+
 def asks_of_group(table: pa.Table) -> pa.Table:
     """The distinct entries and words of a group of texts, with their counts in training."""
     found, words = [], Counter()
@@ -78,10 +90,11 @@ def asks_of_group(table: pa.Table) -> pa.Table:
                 table["trained"]))["text"]):
             entries, n = np.unique(byte_entries(texts)[0], return_counts=True)
             found.append((entries, n * learn))
+            if len(found) > HELD_PIECES:
+                found = [merge_counts(found)]
             for own in texts:
                 words.update(own if learn else dict.fromkeys(own, 0))
-    entries, at = np.unique(np.concatenate([e for e, _ in found]), return_inverse=True)
-    n = np.bincount(at, np.concatenate([n for _, n in found])).astype(np.int64)
+    entries, n = merge_counts(found)
     none = pa.nulls(len(entries), pa.binary())
     return pa.table({
         "block": np.full(len(entries) + len(words), table["block"][0].as_py()),
@@ -148,21 +161,26 @@ def weigh_entries(asked: DataFrame) -> DataFrame:
         if rows:
             entries, n = (np.concatenate([b[c].to_numpy() for b in rows]) for c in ("entry", "n"))
             logs = log_probabilities(entries, n, shared.value)
-            yield pa.RecordBatch.from_arrays([pa.array(entries), pa.array(logs)], ["entry", "log"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(entries), pa.array(logs.astype(np.float32))], ["entry", "log"])
 
     kinds = asked.agg(F.approx_count_distinct("entry")).first()[0]
     return (asked.groupBy("entry").agg(F.sum("n").alias("n"))
             .repartition(1 + min(kinds // GROUP_ENTRIES, 1 << 16),
                          F.shiftright(entry, 8 * (ORDER - 1)))
-            .mapInArrow(weigh, "entry long, log double"))
+            .mapInArrow(weigh, "entry long, log float"))
 
 
-def add_up(texts: pa.Table, answers: pa.Table) -> pa.Table:
-    """The sums of each text of a group, from the answers to what the group asked."""
+def add_up(texts: pa.Table, answers: pa.Table, total: int) -> pa.Table:
+    """The sums of each text of a group, from the answers to what the group asked.
+
+    ``total`` is what all counts of words add up to, with one more for each.
+    """
     of_words = pc.is_valid(answers["word"])
     spelt, known = answers.filter(of_words), answers.filter(pc.invert(of_words))
+    counts = spelt["n"].to_numpy()
     words = dict(zip(spelt["word"].to_pylist(), zip(
-        spelt["n"].to_pylist(), spelt["log"].to_pylist(), strict=True), strict=True))
+        counts.tolist(), np.log10((counts + 1) / total).tolist(), strict=True), strict=True))
     entries, logs = known["entry"].to_numpy(), known["log"].to_numpy()
     order = np.argsort(entries)
     entries, logs = entries[order], logs[order]
@@ -201,14 +219,17 @@ def score_texts(documents: DataFrame, trained: Column) -> DataFrame:
         counts = words.groupBy("word").agg(F.sum("n").alias("total"))
         tokens, kinds = counts.agg(F.coalesce(F.sum("total"), F.lit(0)),
                                    F.count_if(F.col("total") > 0)).first()
-        base = F.log10((F.col("total") + 1) / F.lit(float(tokens + kinds + 1)))
         answers = entries.join(weigh_entries(entries), "entry").select(
-            "block", "entry", "word", "n", "log").unionByName(
-            words.join(counts, "word").select("block", "entry", "word", F.col("total").alias("n"),
-                                              base.alias("log")))
+            "block", "entry", "word", F.lit(None).cast("long").alias("n"), "log").unionByName(
+            words.drop("n").join(counts.withColumnRenamed("total", "n"), "word"),
+            allowMissingColumns=True)
+
+        def add(texts: pa.Table, answers: pa.Table) -> pa.Table:
+            return add_up(texts, answers, tokens + kinds + 1)
+
         doc_id = documents.schema["doc_id"].dataType.simpleString()
         return (grouped.cogroup(answers.groupBy("block"))
-                .applyInArrow(add_up, f"doc_id {doc_id}, n_tokens long, n_known long, "
+                .applyInArrow(add, f"doc_id {doc_id}, n_tokens long, n_known long, "
                                       "base_score double, score double")
                 .withColumn("train_tokens", F.lit(tokens).cast("long")).checkpoint())
 

@@ -109,10 +109,14 @@ def plain_scores(texts: list, trained: list) -> list:
     lines = [bytes(matching.ORDER) + b" ".join([*(t or "").encode().lower().split(), b"\n"])
              for t in texts]
     contexts = defaultdict(Counter)
+
+    def context(line: bytes, i: int) -> bytes:
+        return (b"\0" if b" " in line[i - 5:i] else line[i - 6:i - 5]) + line[i - 5:i]
+
     for line in (own for own, learn in zip(lines, trained, strict=True) if learn):
         for i in range(matching.ORDER, len(line)):
             for j in range(matching.ORDER + 1):
-                contexts[line[i - j:i]][line[i]] += 1
+                contexts[context(line, i)[j:]][line[i]] += 1
 
     def log(before: bytes, byte: int) -> float:
         out, seen = 0.0, set()
@@ -125,7 +129,7 @@ def plain_scores(texts: list, trained: list) -> list:
                 seen |= set(left)
         return out - math.log10(256 - len(seen))
 
-    return [sum(log(line[i - matching.ORDER:i], line[i])
+    return [sum(log(context(line, i), line[i])
                 for i in range(matching.ORDER, len(line))) for line in lines]
 
 
