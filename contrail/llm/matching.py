@@ -6,20 +6,21 @@ in one word, which keeps the distinct contexts few.  The trie of contexts is a t
 that a shorter context is a beginning of a longer one.  A byte that its context never met in
 training escapes to the next shorter one, where the bytes of the longer one no longer count.
 
-Texts are dealt into groups of like size.  A group asks for each of its distinct entries and
+Texts are taken in groups of like size.  A group asks for each of its distinct entries and
 words once, learns their probabilities from all groups' counts, and adds them up by text.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+import zstandard
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contrail.llm.batches import bound_batches, id_fold, written
@@ -28,79 +29,88 @@ from contrail.sources.tables import read_table
 ORDER = 6
 END = b"\n"
 LOWER = bytes(range(256)).lower()
-# Texts meet in groups of about so many bytes; a task weighs about so many entries.
-GROUP_BYTES = 32 << 20
+# A group holds at most about so many bytes of text; a task weighs about so many entries.
+GROUP_BYTES = 64 << 20
 GROUP_ENTRIES = 1_000_000
-# Texts of a group are turned into entries in pieces of this size.
+# Texts are turned into entries in pieces of this size.
 PIECE_BYTES = 1 << 20
-# Entries of so many pieces are held before they are merged.
+# Counts of so many pieces are held before they are merged.
 HELD_PIECES = 8
-ASK_TYPE = "block long, entry long, word binary, n long"
+# Rows that a task hands on at a time.
+BATCH_ROWS = 100_000
 
 
-def words_of(text: bytes | None) -> list[bytes]:
-    """The words of a text in UTF-8, A to Z in lower case, then the end."""
-    return [*(text or b"").translate(LOWER).split(), END]
+def line_of(text: bytes | None) -> bytes:
+    """The words of a text in UTF-8, A to Z in lower case, then the end; spaces between them."""
+    return b" ".join([*(text or b"").translate(LOWER).split(), END])
 
 
-def pieces(texts: pa.ChunkedArray) -> Iterator[tuple[int, list[list[bytes]]]]:
-    """The words of some texts at a time, with the first one's number."""
-    start, size, held = 0, 0, []
-    for i, text in enumerate(t.as_py() for t in texts):
-        held.append(words_of(text))
-        size += len(text or b"")
-        if size >= PIECE_BYTES:
-            yield start, held
-            start, size, held = i + 1, 0, []
-    if held:
-        yield start, held
+def pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy()) // PIECE_BYTES
+    starts = np.flatnonzero(np.diff(ends, prepend=-1))
+    for a, b in zip(starts, [*starts[1:], len(batch)], strict=True):
+        yield batch.slice(a, b - a)
 
 
-def byte_entries(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
-    """An entry for each byte of the texts, and the text's number.
+def byte_entries(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """An entry for each byte of the lines, and the line's number.
 
-    An entry is a number: the context backwards, then the byte.  Zeros stand before a text
+    An entry is a number: the context backwards, then the byte.  Zeros stand before a line
     and for a sixth byte that doesn't count.
     """
-    joined = [b" ".join(words) for words in texts]
-    line = np.frombuffer(b"".join(bytes(ORDER) + t for t in joined), np.uint8)
-    sizes = np.array([len(t) for t in joined])
-    owner = np.repeat(np.arange(len(texts)), sizes)
-    at = np.arange(len(owner)) + (owner + 1) * ORDER
-    entries = np.zeros(len(line) - ORDER, np.int64)
+    row = np.frombuffer(b"".join(bytes(ORDER) + t for t in lines), np.uint8)
+    sizes = np.array([len(t) for t in lines])
+    owner = np.repeat(np.arange(len(lines)), sizes)
+    entries = np.zeros(len(row) - ORDER, np.int64)
     one_word = np.ones(len(entries), bool)
     for back in range(1, ORDER):
-        before = line[ORDER - back:len(line) - back]
+        before = row[ORDER - back:len(row) - back]
         entries = entries << 8 | before
         one_word &= before != 32
-    entries = entries << 8 | np.where(one_word, line[:-ORDER], 0)
-    return (entries << 8 | line[ORDER:])[at - ORDER], owner
+    entries = entries << 8 | np.where(one_word, row[:-ORDER], 0)
+    return (entries << 8 | row[ORDER:])[np.arange(len(owner)) + owner * ORDER], owner
 
 
-def merge_counts(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    entries, at = np.unique(np.concatenate([e for e, _ in found]), return_inverse=True)
-    return entries, np.bincount(at, np.concatenate([n for _, n in found])).astype(np.int64)
+def split_words(lines: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """The words of the lines, ends included, and each line's number of them."""
+    return (pa.array(b" ".join(lines).split(b" "), pa.binary()),
+            np.array([t.count(b" ") + 1 for t in lines]))
 
 
-def asks_of_group(table: pa.Table) -> pa.Table:
+def merge_entries(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    entries, at = np.unique(np.concatenate([e for e, _ in held]), return_inverse=True)
+    return entries, np.bincount(at, np.concatenate([n for _, n in held])).astype(np.int64)
+
+
+def merge_words(held: list[pa.Table]) -> pa.Table:
+    sums = pa.concat_tables(held).group_by("word").aggregate([("n", "sum")])
+    return sums.rename_columns({"n_sum": "n"})
+
+
+class Asks:
     """The distinct entries and words of a group of texts, with their counts in training."""
-    found, words = [], Counter()
-    for learn in (True, False):
-        for _, texts in pieces(table.filter(table["trained"] if learn else pc.invert(
-                table["trained"]))["text"]):
-            entries, n = np.unique(byte_entries(texts)[0], return_counts=True)
-            found.append((entries, n * learn))
-            if len(found) > HELD_PIECES:
-                found = [merge_counts(found)]
-            for own in texts:
-                words.update(own if learn else dict.fromkeys(own, 0))
-    entries, n = merge_counts(found)
-    none = pa.nulls(len(entries), pa.binary())
-    return pa.table({
-        "block": np.full(len(entries) + len(words), table["block"][0].as_py()),
-        "entry": pa.chunked_array([pa.array(entries), pa.nulls(len(words), pa.int64())]),
-        "word": pa.chunked_array([none, pa.array(list(words), pa.binary())]),
-        "n": np.concatenate([n, np.fromiter(words.values(), np.int64, len(words))])})
+
+    def __init__(self) -> None:
+        self.size = 0
+        self.entries: list[tuple[np.ndarray, np.ndarray]] = []
+        self.words: list[pa.Table] = []
+
+    def add(self, lines: list[bytes], trained: np.ndarray) -> None:
+        entries, owner = byte_entries(lines)
+        words, counts = split_words(lines)
+        self.size += len(entries)
+        self.entries.append(merge_entries([(entries, trained[owner])]))
+        self.words.append(merge_words([pa.table({"word": words, "n": np.repeat(trained, counts)})]))
+        if len(self.entries) > HELD_PIECES:
+            self.entries, self.words = [merge_entries(self.entries)], [merge_words(self.words)]
+
+    def rows(self) -> Iterator[dict]:
+        entries, n = merge_entries(self.entries)
+        words = merge_words(self.words).combine_chunks()
+        for a in range(0, len(entries), BATCH_ROWS):
+            yield {"entry": pa.array(entries[a:a + BATCH_ROWS]), "n": pa.array(n[a:a + BATCH_ROWS])}
+        for batch in words.to_batches(BATCH_ROWS):
+            yield {"word": batch["word"], "n": batch["n"]}
 
 
 def log_probabilities(entries: np.ndarray, n: np.ndarray, pairs: np.ndarray) -> np.ndarray:
@@ -171,32 +181,90 @@ def weigh_entries(asked: DataFrame) -> DataFrame:
             .mapInArrow(weigh, "entry long, log float"))
 
 
-def add_up(texts: pa.Table, answers: pa.Table, total: int) -> pa.Table:
+def ask(documents: DataFrame) -> DataFrame:
+    """What groups of texts ask for, and the texts themselves.
+
+    A row holds the group's number, ``block``, and either an ``entry`` or a ``word`` with its
+    count ``n``, or a piece of the group's texts, compressed, with their ids.
+    """
+    doc_id = documents.schema["doc_id"].dataType
+    schema = (f"block long, entry long, word binary, n long, ids array<{doc_id.simpleString()}>, "
+              "trained array<boolean>, texts binary")
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, asks, types = TaskContext.get().partitionId() << 32, Asks(), None
+
+        def row(columns: dict) -> pa.RecordBatch:
+            n = len(next(iter(columns.values())))
+            columns = {"block": pa.array(np.full(n, block)), **columns}
+            return pa.RecordBatch.from_arrays(
+                [columns.get(f.name, pa.nulls(n, f.type)).cast(f.type) for f in types], schema=types)
+
+        for batch in batches:
+            types = types or pa.schema([
+                ("block", pa.int64()), ("entry", pa.int64()), ("word", pa.binary()), ("n", pa.int64()),
+                ("ids", pa.list_(batch["doc_id"].type)), ("trained", pa.list_(pa.bool_())),
+                ("texts", pa.binary())])
+            for piece in pieces(batch):
+                lines = [line_of(t) for t in piece["text"].to_pylist()]
+                asks.add(lines, piece["trained"].to_numpy(zero_copy_only=False).astype(np.int64))
+                packed = zstandard.compress(b"".join(lines))
+                yield row({"ids": pa.array([piece["doc_id"].to_pylist()], types.field("ids").type),
+                           "trained": pa.array([piece["trained"].to_pylist()]),
+                           "texts": pa.array([packed], pa.binary())})
+                if asks.size >= GROUP_BYTES:
+                    yield from map(row, asks.rows())
+                    block, asks = block + 1, Asks()
+        if asks.size:
+            yield from map(row, asks.rows())
+
+    return documents.mapInArrow(build, schema)
+
+
+def add_up(texts: pa.Table, answers: pa.Table) -> pa.Table:
     """The sums of each text of a group, from the answers to what the group asked.
 
-    ``total`` is what all counts of words add up to, with one more for each.
+    Words without an answer occur in no other group, so that the group's own counts hold.
     """
     of_words = pc.is_valid(answers["word"])
     spelt, known = answers.filter(of_words), answers.filter(pc.invert(of_words))
-    counts = spelt["n"].to_numpy()
-    words = dict(zip(spelt["word"].to_pylist(), zip(
-        counts.tolist(), np.log10((counts + 1) / total).tolist(), strict=True), strict=True))
     entries, logs = known["entry"].to_numpy(), known["log"].to_numpy()
     order = np.argsort(entries)
     entries, logs = entries[order], logs[order]
-    scores, sums = np.zeros(len(texts)), []
-    for start, part in pieces(texts["text"]):
-        found, owner = byte_entries(part)
+    scores, words, sizes = [], [], []
+    for packed in texts["texts"]:
+        lines = zstandard.decompress(packed.as_py()).splitlines(keepends=True)
+        found, owner = byte_entries(lines)
         distinct, at = np.unique(found, return_inverse=True)
-        scores[start:start + len(part)] = np.bincount(
-            owner, logs[np.searchsorted(entries, distinct)][at])
-        for own in part:
-            met = [words[w] for w in own]
-            sums.append((len(own), sum(n > 0 for n, _ in met), math.fsum(b for _, b in met)))
-    n_tokens, n_known, base = zip(*sums, strict=True) if sums else ((), (), ())
-    return pa.table({"doc_id": texts["doc_id"], "n_tokens": pa.array(n_tokens, pa.int64()),
-                     "n_known": pa.array(n_known, pa.int64()),
-                     "base_score": pa.array(base, pa.float64()), "score": scores})
+        scores.append(np.bincount(owner, logs[np.searchsorted(entries, distinct)][at]))
+        own, counts = split_words(lines)
+        words.append(own)
+        sizes.append(counts)
+    coded, n_tokens = pa.concat_arrays(words).dictionary_encode(), np.concatenate(sizes)
+    word, owner = coded.indices.to_numpy(), np.repeat(np.arange(len(n_tokens)), n_tokens)
+    trained = pc.list_flatten(texts["trained"]).to_numpy().astype(np.int64)
+    counts = np.bincount(word, trained[owner])
+    at = pc.index_in(coded.dictionary, value_set=spelt["word"].combine_chunks())
+    given = pc.is_valid(at).to_numpy(zero_copy_only=False)
+    counts[given] = spelt["n"].to_numpy()[at.drop_null().to_numpy()]
+    return pa.table({
+        "doc_id": pc.list_flatten(texts["ids"]), "n_tokens": n_tokens,
+        "n_known": np.bincount(owner, counts[word] > 0).astype(np.int64),
+        "log_counts": np.bincount(owner, np.log10(counts + 1)[word]),
+        "score": np.concatenate(scores)})
+
+
+def share_words(words: DataFrame) -> DataFrame:
+    """``block, word, n, first``: how often all groups' training texts hold each word.
+
+    One row per group and word; ``word`` is null if no other group has it, and ``first`` marks
+    one row of each word.
+    """
+    same = Window.partitionBy("word")
+    return words.select(
+        "block", "word", F.sum("n").over(same).alias("n"), F.count("*").over(same).alias("groups"),
+        (F.min("block").over(same) == F.col("block")).alias("first")).select(
+        "block", F.when(F.col("groups") > 1, F.col("word")).alias("word"), "n", "first")
 
 
 def score_texts(documents: DataFrame, trained: Column) -> DataFrame:
@@ -212,26 +280,25 @@ def score_texts(documents: DataFrame, trained: Column) -> DataFrame:
     rows = documents.select("doc_id", F.col("text").cast("binary").alias("text"),
                             F.coalesce(trained, F.lit(False)).alias("trained"))
     size = rows.agg(F.sum(F.length("text"))).first()[0] or 0
-    grouped = rows.withColumn("block", F.pmod(
-        F.xxhash64("doc_id", "text"), F.lit(1 + size // GROUP_BYTES))).groupBy("block")
-    with written(grouped.applyInArrow(asks_of_group, ASK_TYPE), "language-asks") as asked:
-        entries, words = asked.where("word IS NULL"), asked.where("word IS NOT NULL")
-        counts = words.groupBy("word").agg(F.sum("n").alias("total"))
-        tokens, kinds = counts.agg(F.coalesce(F.sum("total"), F.lit(0)),
-                                   F.count_if(F.col("total") > 0)).first()
-        answers = entries.join(weigh_entries(entries), "entry").select(
-            "block", "entry", "word", F.lit(None).cast("long").alias("n"), "log").unionByName(
-            words.drop("n").join(counts.withColumnRenamed("total", "n"), "word"),
-            allowMissingColumns=True)
-
-        def add(texts: pa.Table, answers: pa.Table) -> pa.Table:
-            return add_up(texts, answers, tokens + kinds + 1)
-
+    # Small partitions are taken together, so that groups have much in common.
+    dealt = rows.coalesce(1 + 2 * size // GROUP_BYTES)
+    with (written(ask(dealt), "language-asks") as asked,
+          written(share_words(asked.where("word IS NOT NULL").select("block", "word", "n")),
+                  "language-words") as words):
+        tokens, kinds = words.where("first").agg(F.coalesce(F.sum("n"), F.lit(0)),
+                                                 F.count_if(F.col("n") > 0)).first()
+        entries = asked.where("entry IS NOT NULL").select("block", "entry", "n")
+        answers = entries.drop("n").join(weigh_entries(entries), "entry").unionByName(
+            words.where("word IS NOT NULL").select("block", "word", "n"), allowMissingColumns=True)
+        texts = asked.where("texts IS NOT NULL").select(
+            F.col("block").alias("own"), "ids", "trained", "texts")
         doc_id = documents.schema["doc_id"].dataType.simpleString()
-        return (grouped.cogroup(answers.groupBy("block"))
-                .applyInArrow(add, f"doc_id {doc_id}, n_tokens long, n_known long, "
-                                      "base_score double, score double")
-                .withColumn("train_tokens", F.lit(tokens).cast("long")).checkpoint())
+        return (texts.groupBy("own").cogroup(answers.groupBy("block"))
+                .applyInArrow(add_up, f"doc_id {doc_id}, n_tokens long, n_known long, "
+                                      "log_counts double, score double")
+                .select("doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long")
+                        .alias("train_tokens"), (F.col("log_counts") - F.col("n_tokens") * math.log10(
+                            tokens + kinds + 1)).alias("base_score"), "score").checkpoint())
 
 
 def score_documents(spark: SparkSession, root: str) -> DataFrame:
