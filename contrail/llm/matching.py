@@ -30,7 +30,7 @@ ORDER = 6
 END = b"\n"
 LOWER = bytes(range(256)).lower()
 # A group holds at most about so many bytes of text; a task weighs about so many entries.
-GROUP_BYTES = 64 << 20
+GROUP_BYTES = 48 << 20
 GROUP_ENTRIES = 1_000_000
 # Texts are turned into entries in pieces of this size.
 PIECE_BYTES = 1 << 20
@@ -226,31 +226,36 @@ def add_up(texts: pa.Table, answers: pa.Table) -> pa.Table:
 
     Words without an answer occur in no other group, so that the group's own counts hold.
     """
-    of_words = pc.is_valid(answers["word"])
-    spelt, known = answers.filter(of_words), answers.filter(pc.invert(of_words))
-    entries, logs = known["entry"].to_numpy(), known["log"].to_numpy()
-    order = np.argsort(entries)
-    entries, logs = entries[order], logs[order]
+    entries, logs, known, totals = (answers[c].drop_null() for c in ("entry", "log", "word", "n"))
+    order = np.argsort(entries.to_numpy())
+    entries, logs = entries.to_numpy()[order], logs.to_numpy()[order]
     scores, words, sizes = [], [], []
     for packed in texts["texts"]:
         lines = zstandard.decompress(packed.as_py()).splitlines(keepends=True)
         found, owner = byte_entries(lines)
         distinct, at = np.unique(found, return_inverse=True)
         scores.append(np.bincount(owner, logs[np.searchsorted(entries, distinct)][at]))
-        own, counts = split_words(lines)
+        own, n = split_words(lines)
         words.append(own)
-        sizes.append(counts)
-    coded, n_tokens = pa.concat_arrays(words).dictionary_encode(), np.concatenate(sizes)
-    word, owner = coded.indices.to_numpy(), np.repeat(np.arange(len(n_tokens)), n_tokens)
-    trained = pc.list_flatten(texts["trained"]).to_numpy().astype(np.int64)
-    counts = np.bincount(word, trained[owner])
-    at = pc.index_in(coded.dictionary, value_set=spelt["word"].combine_chunks())
+        sizes.append(n)
+    coded = pa.chunked_array(words).dictionary_encode().unify_dictionaries()
+    words, spelt = [c.indices.to_numpy() for c in coded.chunks], coded.chunk(0).dictionary
+    counts = np.zeros(len(spelt))
+    for own, n, trained in zip(words, sizes, texts["trained"], strict=True):
+        counts += np.bincount(own, np.repeat(trained.values.to_numpy(zero_copy_only=False), n),
+                              len(spelt))
+    at = pc.index_in(spelt, value_set=known.combine_chunks())
     given = pc.is_valid(at).to_numpy(zero_copy_only=False)
-    counts[given] = spelt["n"].to_numpy()[at.drop_null().to_numpy()]
+    counts[given] = totals.to_numpy()[at.drop_null().to_numpy()]
+    logs = np.log10(counts + 1)
+
+    def by_text(values: np.ndarray) -> np.ndarray:
+        return np.concatenate([np.bincount(np.repeat(np.arange(len(n)), n), values[own])
+                               for own, n in zip(words, sizes, strict=True)])
+
     return pa.table({
-        "doc_id": pc.list_flatten(texts["ids"]), "n_tokens": n_tokens,
-        "n_known": np.bincount(owner, counts[word] > 0).astype(np.int64),
-        "log_counts": np.bincount(owner, np.log10(counts + 1)[word]),
+        "doc_id": pc.list_flatten(texts["ids"]), "n_tokens": np.concatenate(sizes),
+        "n_known": by_text(counts > 0).astype(np.int64), "log_counts": by_text(logs),
         "score": np.concatenate(scores)})
 
 
