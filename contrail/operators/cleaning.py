@@ -140,9 +140,12 @@ _RAW = "_raw_"
 _CHANGED = ["adep", "ades", "model", "icao_operator"]
 
 
-def strict_candidates(bronze: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def strict_candidates(bronze: DataFrame, whole_routes: bool = True) -> DataFrame:
     """Typed rows that pass the strict row rules, before deduplication.
 
+    Without ``whole_routes``, rows that lack an airport or return to where they
+    started stay too.
+
     The raw values of the columns cleaning changes are kept as ``_raw_*`` so
     that ties between rows that become equal can still be broken.
     """
@@ -150,8 +153,11 @@ def strict_candidates(bronze: DataFrame, keep: list[str] | None = None) -> DataF
     raw = {f"{_RAW}{c}": F.col(c) for c in _CHANGED if c in df.columns}
     df = df.withColumns(raw)
     df = uppercase_codes(df)
-    df = drop_missing_required(df)
-    df = drop_self_loops(df)
+    if whole_routes:
+        df = drop_self_loops(drop_missing_required(df))
+    else:
+        df = drop_missing_required(
+            df, [c for c in S.REQUIRED_FLIGHT_COLUMNS if c not in ("adep", "ades")])
     df = apply_null_policy(df)
     return standardize_model(df)
 

@@ -30,12 +30,28 @@ def _with_unknown(dim: DataFrame, id_col: str) -> DataFrame:
     return unknown.unionByName(dim.select(id_col, *[c for c in dim.columns if c != id_col]))
 
 
-def dim_airport(clean_airports: DataFrame) -> DataFrame:
-    """One row per airport code (lowest ``id`` wins), numbered by code."""
-    codes = airports_by_code(clean_airports).select(
+def airport_members(clean_airports: DataFrame) -> DataFrame:
+    """One row per airport code; the lowest ``id`` wins."""
+    return airports_by_code(clean_airports).select(
         F.col("ident").alias("airport_code"),
         F.col("municipality").alias("city"),
         F.col("iso_country").alias("country"))
+
+
+def airline_members(strict: DataFrame) -> DataFrame:
+    """The operator codes seen in strict silver."""
+    return (strict.where((F.col("icao_operator") != "") & F.col("icao_operator").isNotNull())
+            .select(F.col("icao_operator").alias("airline_code")).distinct())
+
+
+def aircraft_members(strict: DataFrame) -> DataFrame:
+    """The distinct (registration, model, typecode, class), unless all four are null."""
+    return strict.select(*S.AIRCRAFT_ATTRIBUTES).dropna("all").distinct()
+
+
+def dim_airport(clean_airports: DataFrame) -> DataFrame:
+    """One row per airport code (lowest ``id`` wins), numbered by code."""
+    codes = airport_members(clean_airports)
     numbered = number_rows(codes, [F.col("airport_code").asc()], "airport_id")
     return _with_unknown(numbered, "airport_id").select(
         "airport_id", "airport_code", "city", "country")
@@ -43,8 +59,7 @@ def dim_airport(clean_airports: DataFrame) -> DataFrame:
 
 def dim_airline(strict: DataFrame) -> DataFrame:
     """One row per operator code seen in strict silver, numbered by code."""
-    codes = (strict.where((F.col("icao_operator") != "") & F.col("icao_operator").isNotNull())
-             .select(F.col("icao_operator").alias("airline_code")).distinct())
+    codes = airline_members(strict)
     numbered = number_rows(codes, [F.col("airline_code").asc()], "airline_id")
     return _with_unknown(numbered, "airline_id").select("airline_id", "airline_code")
 
@@ -52,10 +67,7 @@ def dim_airline(strict: DataFrame) -> DataFrame:
 def dim_aircraft(strict: DataFrame) -> DataFrame:
     """One row per distinct (registration, model, typecode, class)."""
     attrs = S.AIRCRAFT_ATTRIBUTES
-    all_null = F.lit(True)
-    for c in attrs:
-        all_null = all_null & F.col(c).isNull()
-    combos = strict.select(*attrs).where(~all_null).distinct()
+    combos = aircraft_members(strict)
     numbered = number_rows(combos, [F.col(c).asc_nulls_last() for c in attrs], "aircraft_id")
     return _with_unknown(numbered, "aircraft_id").select("aircraft_id", *attrs)
 
@@ -70,16 +82,18 @@ def dim_date(strict: DataFrame) -> DataFrame:
 
 
 def fact_flights(strict: DataFrame, airports: DataFrame | None, airlines: DataFrame | None,
-                 aircraft: DataFrame | None) -> DataFrame:
+                 aircraft: DataFrame | None, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per strict silver flight with dimension keys.
 
+    ``keep`` names silver columns to add after the fact table's own.
+
     Unmatched codes and the all-NULL aircraft get key 0.  Dimensions are
     joined as Spark sees fit from their size.
     A dimension passed as None is left out together with its key columns,
     for reports that need only some keys.
     """
     f = strict.select("id", "adep", "ades", "icao_operator", *S.AIRCRAFT_ATTRIBUTES,
-                      "flight_duration_min", "year", "month", "day")
+                      "flight_duration_min", "year", "month", "day", *keep)
     keys = []
     if airports is not None:
         ap = (airports.where(F.col("airport_id") != 0)
@@ -111,9 +125,32 @@ def fact_flights(strict: DataFrame, airports: DataFrame | None, airlines: DataFr
         *[F.coalesce(k, F.lit(0)).cast("int").alias(k) for k in keys],
         F.col("flight_duration_min").cast("int").alias("duration_minutes"),
         (F.col("year") * 10000 + F.col("month") * 100 + F.col("day")).cast("int").alias("date_id"),
+        *keep,
     )
 
 
+def new_members(known: DataFrame, members: DataFrame, key: list[str], id_col: str) -> DataFrame:
+    """The members whose ``key`` the dimension ``known`` lacks, numbered after its highest id.
+
+    Ids already given stay as they are; null equals null.
+    """
+    given = known.select(*[F.col(c).alias(f"_known_{c}") for c in key])
+    same = F.lit(True)
+    for c in key:
+        same = same & F.col(c).eqNullSafe(F.col(f"_known_{c}"))
+    new = members.join(given, same, "left_anti")
+    last = known.agg(F.max(id_col)).first()[0] or 0
+    order = [F.col(c).asc_nulls_last() for c in key]
+    return number_rows(new, order, id_col, start=last + 1).select(*known.columns)
+
+
+def new_dates(known: DataFrame, strict: DataFrame) -> DataFrame:
+    """The days that ``dim_date`` lacks, so that it has no gap up to the new flights."""
+    days = known.select(F.col("date").cast("timestamp_ntz").alias("first_seen")).unionByName(
+        strict.select("first_seen"))
+    return dim_date(days).join(known.select("date_id"), "date_id", "left_anti")
+
+
 @dataclass
 class StarSchema:
     dim_airport: DataFrame

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.operators import quality
+from contrail import schemas as S
+from contrail.functions.columns import date_key
+from contrail.operators import model, quality
 from contrail.operators.model import StarSchema
 from contrail.plans.inputs import Inputs
 from contrail.plans.sql import over_star
@@ -44,6 +46,49 @@ def read_star(spark: SparkSession, paths: dict[str, str]) -> StarSchema:
     return StarSchema(**{name: spark.read.parquet(p) for name, p in paths.items()})
 
 
+# The stored fact table also keeps what tells one flight from another.
+FACT_KEY = ("first_seen", "last_seen")
+
+
+def start_star(strict: DataFrame, clean_airports: DataFrame, gold_root: str) -> dict[str, str]:
+    """Write a star schema that later loads can extend; returns the tables' paths."""
+    star = model.build_star(strict, clean_airports)
+    star.fact_flights = model.fact_flights(strict, star.dim_airport, star.dim_airline,
+                                           star.dim_aircraft, FACT_KEY)
+    return write_star(star, gold_root)
+
+
+def extend_star(spark: SparkSession, strict: DataFrame, clean_airports: DataFrame,
+                paths: dict[str, str]) -> None:
+    """Add flights to a star schema that ``start_star`` wrote.
+
+    Keys already given never change: new airports, airlines and aircraft get the numbers
+    after the highest in use, and days are added without a gap.  Flights that the fact
+    table holds are left out, so a load can be repeated, also after it failed half-way.
+    Rows are only appended; one load may run at a time.
+    """
+    star = read_star(spark, paths)
+    additions = {
+        "dim_airport": model.new_members(star.dim_airport, model.airport_members(clean_airports),
+                                         ["airport_code"], "airport_id"),
+        "dim_airline": model.new_members(star.dim_airline, model.airline_members(strict),
+                                         ["airline_code"], "airline_id"),
+        "dim_aircraft": model.new_members(star.dim_aircraft, model.aircraft_members(strict),
+                                          S.AIRCRAFT_ATTRIBUTES, "aircraft_id"),
+        "dim_date": model.new_dates(star.dim_date, strict)}
+    for name, rows in additions.items():
+        rows.write.mode("append").parquet(paths[name])
+    star = read_star(spark, paths)
+    # Only facts of the days that the new flights cover can be the same flights.
+    day = date_key("first_seen")
+    first, last = strict.agg(F.min(day), F.max(day)).first()
+    loaded = star.fact_flights.where(F.col("date_id").between(first, last)).select(
+        F.col("flight_id").cast("bigint").alias("id"), *FACT_KEY)
+    added = model.fact_flights(strict.join(loaded, S.FLIGHT_KEY, "left_anti"), star.dim_airport,
+                               star.dim_airline, star.dim_aircraft, FACT_KEY)
+    added.write.mode("append").parquet(paths["fact_flights"])
+
+
 def star_row_counts(star: StarSchema) -> DataFrame:
     parts = [df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
              .select(F.lit(name).alias("table_name"), "row_count")

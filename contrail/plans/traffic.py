@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contrail.operators import aircraft, traffic
+from contrail.operators import aircraft, airborne, flight_times, recovery, traffic
 from contrail.plans.inputs import Inputs
 from contrail.plans.sql import CLEAN_AIRPORTS_CTE, STAR_CTE, STRICT_SILVER_CTE, over_strict, with_ctes
 from contrail.sources import tables
@@ -265,3 +265,53 @@ SELECT icao24, date, flights, last_id, end_airport, last_seen FROM (
   FROM strict)
 WHERE rn = 1
 """)
+
+
+def daily_peak_airborne(spark: SparkSession, root: str) -> DataFrame:
+    return airborne.daily_peak_airborne(Inputs(spark, root).strict)
+
+
+DAILY_PEAK_AIRBORNE_SQL = over_strict(""", flown AS (SELECT * FROM strict WHERE last_seen > first_seen),
+changes AS (
+  SELECT first_seen AS moment, 1 AS change FROM flown
+  UNION ALL SELECT last_seen, -1 FROM flown
+  UNION ALL SELECT unnest(generate_series(
+    (SELECT min(first_seen)::DATE::TIMESTAMP FROM flown),
+    (SELECT max(last_seen)::DATE::TIMESTAMP FROM flown), INTERVAL 1 DAY)), 0
+),
+counted AS (
+  SELECT moment, sum(sum(change)) OVER (ORDER BY moment) AS flying FROM changes GROUP BY moment
+)
+SELECT CAST(moment AS DATE) AS day, CAST(flying AS BIGINT) AS peak_flights, moment AS peak_at
+FROM counted WHERE flying > 0
+QUALIFY row_number() OVER (PARTITION BY CAST(moment AS DATE) ORDER BY flying DESC, moment) = 1
+""")
+
+
+def recover_missing_airports(spark: SparkSession, root: str) -> DataFrame:
+    return recovery.recover_airports(tables.flight_list(spark, root))
+
+
+# Strict silver that keeps flights without a whole route, and what their neighbours know.
+RECOVER_MISSING_AIRPORTS_SQL = with_ctes(
+    STRICT_SILVER_CTE.replace("AND adep IS NOT NULL AND ades IS NOT NULL", "")
+    .replace("AND upper(adep) <> upper(ades)", ""), select=""", near AS (
+  SELECT id, first_seen, last_seen, icao24, adep, ades, upper(adep_p) AS adep_p, upper(ades_p) AS ades_p,
+    lag(coalesce(ades, upper(ades_p))) OVER flights AS came_from,
+    lead(coalesce(adep, upper(adep_p))) OVER flights AS goes_on_from
+  FROM strict WINDOW flights AS (PARTITION BY icao24 ORDER BY first_seen, last_seen, id)
+)
+SELECT id, first_seen, last_seen, icao24, coalesce(adep, adep_p, came_from) AS departure,
+  CASE WHEN adep IS NOT NULL THEN 'observed' WHEN adep_p IS NOT NULL THEN 'probable'
+       WHEN came_from IS NOT NULL THEN 'neighbour' END AS departure_source,
+  coalesce(ades, ades_p, goes_on_from) AS arrival,
+  CASE WHEN ades IS NOT NULL THEN 'observed' WHEN ades_p IS NOT NULL THEN 'probable'
+       WHEN goes_on_from IS NOT NULL THEN 'neighbour' END AS arrival_source
+FROM near
+""")
+
+
+def expected_flight_duration(spark: SparkSession, root: str, since: str = "2024-11-01") -> DataFrame:
+    """Flights from ``since`` on against what flights before it lead to expect."""
+    inputs = Inputs(spark, root)
+    return flight_times.expected_durations(inputs.strict, inputs.airports, since)
