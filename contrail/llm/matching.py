@@ -1,8 +1,8 @@
 """Language-model scores by partial matching: how well bytes follow from those before them.
 
 A text is read as its words with single spaces between them, and a line break at the end.
-A byte's context is the five bytes before it, across words, and a sixth where those five lie
-in one word, which keeps the distinct contexts few.  The trie of contexts is a table: each entry holds the context backwards and the byte that follows, so
+A byte's context is what stands before it, up to ``ORDER`` bytes, across words.  The trie of
+contexts is a table: each entry holds the context backwards and the byte that follows, so
 that a shorter context is a beginning of a longer one.  A byte that its context never met in
 training escapes to the next shorter one, where the bytes of the longer one no longer count.
 
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from contrail.llm.batches import bound_batches, id_fold, written
 from contrail.sources.tables import read_table
 
-ORDER = 6
+ORDER = 5
 END = b"\n"
 LOWER = bytes(range(256)).lower()
 # A group holds at most about so many bytes of text; a task weighs about so many entries.
@@ -36,8 +36,9 @@ GROUP_ENTRIES = 1_000_000
 PIECE_BYTES = 1 << 20
 # Counts of so many pieces are held before they are merged.
 HELD_PIECES = 8
-# Rows that a task hands on at a time.
+# Rows that a task hands on at a time, and answers that it packs at a time.
 BATCH_ROWS = 100_000
+PACKED_ANSWERS = 2_000_000
 
 
 def line_of(text: bytes | None) -> bytes:
@@ -55,19 +56,14 @@ def pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 def byte_entries(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """An entry for each byte of the lines, and the line's number.
 
-    An entry is a number: the context backwards, then the byte.  Zeros stand before a line
-    and for a sixth byte that doesn't count.
+    An entry is a number: the context backwards, then the byte.  Zeros stand before a line.
     """
     row = np.frombuffer(b"".join(bytes(ORDER) + t for t in lines), np.uint8)
     sizes = np.array([len(t) for t in lines])
     owner = np.repeat(np.arange(len(lines)), sizes)
     entries = np.zeros(len(row) - ORDER, np.int64)
-    one_word = np.ones(len(entries), bool)
-    for back in range(1, ORDER):
-        before = row[ORDER - back:len(row) - back]
-        entries = entries << 8 | before
-        one_word &= before != 32
-    entries = entries << 8 | np.where(one_word, row[:-ORDER], 0)
+    for back in range(1, ORDER + 1):
+        entries = entries << 8 | row[ORDER - back:len(row) - back]
     return (entries << 8 | row[ORDER:])[np.arange(len(owner)) + owner * ORDER], owner
 
 
@@ -99,9 +95,11 @@ class Asks:
         entries, owner = byte_entries(lines)
         words, counts = split_words(lines)
         self.size += len(entries)
-        self.entries.append(merge_entries([(entries, trained[owner])]))
+        learnt = trained[owner] > 0
+        held = np.unique(entries[~learnt])
+        self.entries += [np.unique(entries[learnt], return_counts=True), (held, np.zeros(len(held)))]
         self.words.append(merge_words([pa.table({"word": words, "n": np.repeat(trained, counts)})]))
-        if len(self.entries) > HELD_PIECES:
+        if len(self.words) > HELD_PIECES:
             self.entries, self.words = [merge_entries(self.entries)], [merge_words(self.words)]
 
     def rows(self) -> Iterator[dict]:
@@ -221,14 +219,51 @@ def ask(documents: DataFrame) -> DataFrame:
     return documents.mapInArrow(build, schema)
 
 
+def squeeze(values: np.ndarray) -> bytes:
+    """Numbers compressed byte by byte: all first bytes, all second ones, and so on."""
+    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes())
+
+
+def unfold(packed: pa.ChunkedArray, dtype: type) -> list[np.ndarray]:
+    size = np.dtype(dtype).itemsize
+    return [np.frombuffer(zstandard.decompress(p.as_py()), np.uint8).reshape(size, -1).T.copy()
+            .view(dtype).ravel() for p in packed]
+
+
+def pack_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A few rows for each group, instead of one for each of its entries."""
+    def pack() -> pa.RecordBatch:
+        block, entry, log = (np.concatenate([b[c].to_numpy() for b in held])
+                             for c in ("block", "entry", "log"))
+        order = np.lexsort((entry, block))
+        block, entry, log = block[order], entry[order], log[order]
+        starts = np.flatnonzero(np.diff(block, prepend=-1))
+        parts = [slice(a, b) for a, b in zip(starts, [*starts[1:], len(block)], strict=True)]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(block[starts]),
+             pa.array([squeeze(np.diff(entry[p], prepend=0)) for p in parts], pa.binary()),
+             pa.array([squeeze(log[p]) for p in parts], pa.binary())], ["block", "entries", "logs"])
+
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += len(batch)
+        if size >= PACKED_ANSWERS:
+            yield pack()
+            held, size = [], 0
+    if size:
+        yield pack()
+
+
 def add_up(texts: pa.Table, answers: pa.Table) -> pa.Table:
     """The sums of each text of a group, from the answers to what the group asked.
 
     Words without an answer occur in no other group, so that the group's own counts hold.
     """
-    entries, logs, known, totals = (answers[c].drop_null() for c in ("entry", "log", "word", "n"))
-    order = np.argsort(entries.to_numpy())
-    entries, logs = entries.to_numpy()[order], logs.to_numpy()[order]
+    packed, logs, known, totals = (answers[c].drop_null() for c in ("entries", "logs", "word", "n"))
+    entries = np.concatenate([np.cumsum(e) for e in unfold(packed, np.int64)])
+    order = np.argsort(entries)
+    entries, logs = entries[order], np.concatenate(unfold(logs, np.float32))[order]
     scores, words, sizes = [], [], []
     for packed in texts["texts"]:
         lines = zstandard.decompress(packed.as_py()).splitlines(keepends=True)
@@ -293,7 +328,9 @@ def score_texts(documents: DataFrame, trained: Column) -> DataFrame:
         tokens, kinds = words.where("first").agg(F.coalesce(F.sum("n"), F.lit(0)),
                                                  F.count_if(F.col("n") > 0)).first()
         entries = asked.where("entry IS NOT NULL").select("block", "entry", "n")
-        answers = entries.drop("n").join(weigh_entries(entries), "entry").unionByName(
+        answers = entries.join(weigh_entries(entries), "entry").select(
+            "block", "entry", "log").mapInArrow(
+            pack_answers, "block long, entries binary, logs binary").unionByName(
             words.where("word IS NOT NULL").select("block", "word", "n"), allowMissingColumns=True)
         texts = asked.where("texts IS NOT NULL").select(
             F.col("block").alias("own"), "ids", "trained", "texts")

@@ -110,13 +110,10 @@ def plain_scores(texts: list, trained: list) -> list:
              for t in texts]
     contexts = defaultdict(Counter)
 
-    def context(line: bytes, i: int) -> bytes:
-        return (b"\0" if b" " in line[i - 5:i] else line[i - 6:i - 5]) + line[i - 5:i]
-
     for line in (own for own, learn in zip(lines, trained, strict=True) if learn):
         for i in range(matching.ORDER, len(line)):
             for j in range(matching.ORDER + 1):
-                contexts[context(line, i)[j:]][line[i]] += 1
+                contexts[line[i - j:i]][line[i]] += 1
 
     def log(before: bytes, byte: int) -> float:
         out, seen = 0.0, set()
@@ -129,13 +126,13 @@ def plain_scores(texts: list, trained: list) -> list:
                 seen |= set(left)
         return out - math.log10(256 - len(seen))
 
-    return [sum(log(context(line, i), line[i])
+    return [sum(log(line[i - matching.ORDER:i], line[i])
                 for i in range(matching.ORDER, len(line))) for line in lines]
 
 
 @pytest.mark.parametrize("size", [300, 1 << 20])
 def test_scores_match_a_plain_model(spark, monkeypatch, size):
-    for bound in ("GROUP_BYTES", "PIECE_BYTES", "GROUP_ENTRIES"):
+    for bound in ("GROUP_BYTES", "PIECE_BYTES", "GROUP_ENTRIES", "PACKED_ANSWERS"):
         monkeypatch.setattr(matching, bound, size)
     texts = [prose(i, 30, "fr" if i % 2 else "en") for i in range(30)] + ["", None, "ZZ \x00\x00q 漢字"]
     trained = [i % 7 != 2 for i in range(len(texts))]
