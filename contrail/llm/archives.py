@@ -231,8 +231,9 @@ def read_archives(index: DataFrame) -> DataFrame:
             for n, kind in (field.split(" ") for field in RECORD_TYPE.split(", "))]))
 
     # Names are few bytes for much work: only a given number of partitions keeps them apart.
+    # Dealing them by another value than distinct() does makes sure that Spark moves them.
     bundles = index.select("bundle").distinct()
-    return bundles.repartition(max(1, bundles.count()), "bundle").mapInArrow(read, RECORD_TYPE)
+    return bundles.repartition(max(1, bundles.count()), F.xxhash64("bundle")).mapInArrow(read, RECORD_TYPE)
 
 
 def archive_pages(spark: SparkSession, root: str) -> DataFrame:

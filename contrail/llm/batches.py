@@ -63,8 +63,8 @@ def bounded_sample(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
     total = rows.count()
     if total <= max_rows:
         return rows
-    share = int(max_rows / total * 1_000_000)
-    return rows.where(F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1_000_000)) < share)
+    below = max_rows * 2 ** 64 // total - 2 ** 63
+    return rows.where(F.xxhash64(F.lit("sample"), F.col(key)) < below)
 
 
 def labelled_texts(documents: DataFrame, labels: DataFrame, label: str,

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -14,7 +13,6 @@ from pyspark.sql import functions as F
 from contrail.llm.batches import bound_batches, bounded_sample, id_fold
 from contrail.sources.tables import read_table
 
-LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 BUCKETS = 1 << 15
 TRAINING_ROWS = 20_000
@@ -102,7 +100,7 @@ def identify(documents: DataFrame, model: LanguageModel | None,
 
     def predict(text: str | None) -> tuple[str, float]:
         m = shared.value
-        if m is None or text is None or not LETTER.search(text):
+        if m is None or text is None or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         logs = m.prior.copy()
         for piece in pieces(text):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from contrail.llm import archives, licenses, links, mixing, nearest, similar
+from contrail.llm.batches import bounded_sample
 from contrail.llm.components import components
 from tests.llm.rows import documents, odd_documents, prose
 
@@ -122,6 +123,48 @@ def test_rules_decide_before_trees(spark):
     assert links.judge_urls(pages.limit(0)).count() == 0
 
 
+def test_many_rules_and_suffixes(spark):
+    rules = {f"{'shop.' * (i % 3)}s{i}/{'in/' * (i % 2)}": "block" if i % 4 else "allow" for i in range(2000)}
+    rules |= {"s1/": "allow", "s1/in/deep/": "allow"}
+    urls = [f"http://{'www.' * (i % 2)}shop.shop.s{i % 2100}/in/{'deep/' * (i % 5)}{i}" for i in range(4000)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {r.page_id: r for r in links.judge_urls(pages, rules).collect()}
+    split = {rule: rule.partition("/") for rule in rules}
+    for i in range(0, 4000, 37):
+        host, _, path = urls[i][7:].partition("/")
+        fits = [r for r, (h, _, start) in split.items()
+                if (host == h or host.endswith("." + h)) and path.startswith(start)]
+        best = min(fits, key=lambda r: (-len(r), r), default=None)
+        assert got[i].rule == best and (best is None or got[i].verdict == rules[best])
+
+
+def test_trees_judge_urls_that_no_rule_fits(spark):
+    # Made up for the test: blocked addresses are long and full of digits.
+    def url(i: int, host: str) -> str:
+        return f"http://{host}/" + (f"{i * 7919}{i * 104729}?a={i}&b={i}" if i % 2 else "about/us")
+
+    urls = [url(i, "bad.net" if i % 2 else "good.fr") + "x" * (i % 7) for i in range(600)]
+    urls += [url(i, f"h{i}.org") for i in range(600, 700)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rows = links.judge_urls(pages, {"bad.net/": "block", "good.fr/": "allow"}).where("rule IS NULL").collect()
+    right = sum((r.verdict == "block") == (r.page_id % 2 == 1) for r in rows)
+    assert len(rows) == 100 and right >= 95
+
+
+def test_archives_are_read_in_several_tasks(spark, tmp_path):
+    # As many bundles as shuffle partitions.
+    index = spark.createDataFrame([(f"{tmp_path}/{i}",) for i in range(8)], "bundle string")
+    assert archives.read_archives(index).rdd.getNumPartitions() == 8
+
+
+def test_samples_keep_their_share(spark):
+    rows = spark.range(50_000)
+    chosen = bounded_sample(rows, "id", 1000)
+    assert 850 < chosen.count() < 1150
+    assert chosen.exceptAll(bounded_sample(rows.repartition(3), "id", 1000)).count() == 0
+    assert bounded_sample(rows, "id", 50_000).count() == 50_000
+
+
 def test_archives_round_trip(spark, tmp_path):
     long = "<p>é</p>" * 40
     rows = [(5, "http://a/\r\n%", long), (2, None, long), (9, "u", long), (3, "u", "short"), (4, "u", "short"),

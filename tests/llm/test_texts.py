@@ -50,6 +50,12 @@ def test_language_of_unseen_documents(spark):
     assert found.count() == 0
 
 
+def test_texts_without_letters_have_no_language(spark):
+    docs = documents(spark, [prose(1), prose(2, 40, "fr"), "²½ 12 _ №", "٣", "漢", "ª"], ["en", "fr", *[None] * 4])
+    found = language.identify(docs, language.train_language(docs)).orderBy("doc_id").collect()
+    assert [r.language.lang == "und" for r in found] == [False, False, True, True, False, False]
+
+
 def test_toxic_words_are_found_and_placed(spark):
     # "grobnik" stands for an insult; it is made up for the test.
     texts = [prose(i, 60) + (f" you grobnik {prose(i, 5)} grobnik{'s' * (i % 4 == 0)}" if i % 2 else "")
