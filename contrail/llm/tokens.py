@@ -32,6 +32,24 @@ VOCABULARY_FILE = "word_bpe_49k.json"
 SPACE = re.compile("[\t-\r \x85\xa0  -     　]+")
 SEPARATOR = re.compile("[\x1c-\x1f]")
 
+# Capital letters that tokenizers lower-case and Python 3.13 doesn't know yet: the first
+# and last of each run, and the small letter of the first.
+LATER_CAPITALS = [(0x1C89, 0x1C89, 0x1C8A), (0xA7CB, 0xA7CB, 0x0264), (0xA7CC, 0xA7CC, 0xA7CD),
+                  (0xA7CE, 0xA7CE, 0xA7CF), (0xA7D2, 0xA7D2, 0xA7D3), (0xA7D4, 0xA7D4, 0xA7D5),
+                  (0xA7DA, 0xA7DA, 0xA7DB), (0xA7DC, 0xA7DC, 0x019B), (0x10D50, 0x10D65, 0x10D70),
+                  (0x16EA0, 0x16EB8, 0x16EBB)]
+LATER_SMALL = {a + i: small + i for a, b, small in LATER_CAPITALS for i in range(b - a + 1)}
+LATER_CAPITAL = re.compile("[" + "".join(map(chr, LATER_SMALL)) + "]")
+
+# Letters and digits that came with Unicode 16, first and last of each run: tokenizers
+# know them, Python 3.13 doesn't.
+UNICODE_16 = [
+    (0x1C89, 0x1C8A), (0xA7CB, 0xA7CD), (0xA7DA, 0xA7DC), (0x105C0, 0x105F3), (0x10D40, 0x10D65),
+    (0x10D6F, 0x10D85), (0x10EC2, 0x10EC4), (0x11380, 0x113B7), (0x113D1, 0x113D3),
+    (0x116D0, 0x116E3), (0x11BC0, 0x11BE0), (0x11BF0, 0x11BF9), (0x13460, 0x143FA),
+    (0x16100, 0x1611D), (0x16130, 0x16139), (0x16D40, 0x16D6C), (0x16D70, 0x16D79),
+    (0x18CFF, 0x18CFF), (0x1CCF0, 0x1CCF9), (0x1E5D0, 0x1E5ED), (0x1E5F0, 0x1E5FA)]
+
 # Characters of text whose words are merged together, and words kept at hand.
 GROUP_CHARS = 1 << 20
 CACHED_WORDS = 400_000
@@ -64,7 +82,18 @@ class Vocabulary:
 
     @cached_property
     def word_pattern(self) -> regex.Pattern:
-        return regex.compile(self.words)
+        """The file's pattern, with the letters and digits that Unicode 16 knows.
+
+        The regex module's own tables are newer than the ones that tokenizers split by.
+        """
+        known = regex.findall(r"[\p{L}\p{N}]", "".join(
+            chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000))
+        later = "".join(c for c in known if unicodedata.category(c) == "Cn"
+                        and not any(a <= ord(c) <= b for a, b in UNICODE_16))
+        words = self.words
+        for kind in (r"\p{L}", r"\p{N}") if later else ():
+            words = words.replace(kind, f"[{kind}--[{later}]]")
+        return regex.compile(words, regex.V1)
 
     @cached_property
     def special_pattern(self) -> re.Pattern:
@@ -136,6 +165,8 @@ class Encoder:
                 out.append(part)
                 continue
             part = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
+            if not part.isascii() and LATER_CAPITAL.search(part):
+                part = part.translate(LATER_SMALL)
             found = (SPACE.split(part) if SEPARATOR.search(part) else part.split())
             # A lower-cased text may spell a special token: it is ordinary text.
             out.extend([f" {c}" if c in self.vocabulary.special else c for c in found]

@@ -95,6 +95,9 @@ def test_tokens_match_the_library(vocabulary):
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], tokens.VOCABULARY_FILE))
     texts = ["", "a\x1cb  c", "ΑΣ ΟΔΟΣ", "<|startoftext|> Hi <|ENDOFTEXT|><|endoftext|>x", "aaaaaaa aaa",
              "it's I'LL ½² 123", "é café é", "日本語 🎉👩‍👩‍👧", *(prose(i) for i in range(50))]
+    # Letters, digits and capitals that Unicode got lately, alone and inside a word.
+    texts += [text for c in [*range(0xA7C0, 0xA7F8), *range(0x10D40, 0x10D90), *range(0x16EA0, 0x16ED4),
+                             0x1C89, 0x88F, 0x1CCF0, 0x1E5F1] for text in (chr(c), f"a{chr(c) * 2}b")]
     found, sizes = tokens.Encoder(vocabulary).encode(texts)
     got = [x.tolist() for x in np.split(found, np.cumsum(sizes)[:-1])]
     assert got == [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
