@@ -21,6 +21,8 @@ def spark():
         "contrail-tests", master="local[*]",
         conf={"spark.sql.shuffle.partitions": "8",
               "spark.ui.showConsoleProgress": "false",
+              # Plans are printed in full, for the tests that read them.
+              "spark.sql.maxMetadataStringLength": "10000",
               "spark.sql.warehouse.dir": f"{scratch}/warehouse"})
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):

@@ -103,3 +103,14 @@ def test_a_file_that_fails_the_checks_is_not_landed_again(spark, tmp_path):
     bronze = tmp_path / "bronze"
     assert ingest.reland_file(spark, flights, manifest, "a", str(bronze)) == "skipped"
     assert not bronze.exists()
+
+
+def test_only_files_of_the_year_are_scanned(spark, tmp_path):
+    # The folder's own name holds a year, and so do its files' names.
+    folder = tmp_path / "batch_2024"
+    for month in (202312, 202401):
+        flights_df(spark, [flight(id=month)]).drop("source_file").write.parquet(
+            str(folder / f"flight_list_{month}.parquet"))
+    flights, manifest = ingest.scan_folder(spark, str(folder), 2024)
+    assert [r["id"] for r in flights.collect()] == [202401]
+    assert [(r.year, r.month) for r in manifest.collect()] == [(2024, 1)]
