@@ -39,7 +39,6 @@ LATER_CAPITALS = [(0x1C89, 0x1C89, 0x1C8A), (0xA7CB, 0xA7CB, 0x0264), (0xA7CC, 0
                   (0xA7DA, 0xA7DA, 0xA7DB), (0xA7DC, 0xA7DC, 0x019B), (0x10D50, 0x10D65, 0x10D70),
                   (0x16EA0, 0x16EB8, 0x16EBB)]
 LATER_SMALL = {a + i: small + i for a, b, small in LATER_CAPITALS for i in range(b - a + 1)}
-LATER_CAPITAL = re.compile("[" + "".join(map(chr, LATER_SMALL)) + "]")
 
 # Letters and digits that came with Unicode 16, first and last of each run: tokenizers
 # know them, Python 3.13 doesn't.
@@ -82,7 +81,11 @@ class Vocabulary:
 
     @cached_property
     def word_pattern(self) -> regex.Pattern:
-        """The file's pattern, with the letters and digits that Unicode 16 knows.
+        return regex.compile(self.words)
+
+    @cached_property
+    def exact_pattern(self) -> regex.Pattern:
+        """The word pattern with only the letters and digits that Unicode 16 knows.
 
         The regex module's own tables are newer than the ones that tokenizers split by.
         """
@@ -165,8 +168,6 @@ class Encoder:
                 out.append(part)
                 continue
             part = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-            if not part.isascii() and LATER_CAPITAL.search(part):
-                part = part.translate(LATER_SMALL)
             found = (SPACE.split(part) if SEPARATOR.search(part) else part.split())
             # A lower-cased text may spell a special token: it is ordinary text.
             out.extend([f" {c}" if c in self.vocabulary.special else c for c in found]
@@ -179,7 +180,9 @@ class Encoder:
         if not new:
             return
         find = self.vocabulary.word_pattern.findall
-        words = [[c] if c.isalpha() else find(c) for c in new]
+        # Only characters that Python knows are printable; the others are rare.
+        words = [[c] if c.isalpha() else find(c) if c.isprintable() else
+                 self.vocabulary.exact_pattern.findall(c.translate(LATER_SMALL)) for c in new]
         of = np.repeat(np.arange(len(new)), [len(w) for w in words])
         flat = [w.encode("utf-8", "replace") for ws in words for w in ws]
         tokens, owner = (self.vocabulary.merge(flat) if flat
