@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contrail.operators import aircraft, airborne, flight_times, recovery, traffic
+from contrail.operators import aircraft, airborne, airports, flight_times, recovery, traffic
 from contrail.plans.inputs import Inputs
 from contrail.plans.sql import CLEAN_AIRPORTS_CTE, STAR_CTE, STRICT_SILVER_CTE, over_strict, with_ctes
 from contrail.sources import tables
@@ -315,3 +315,18 @@ def expected_flight_duration(spark: SparkSession, root: str, since: str = "2024-
     """Flights from ``since`` on against what flights before it lead to expect."""
     inputs = Inputs(spark, root)
     return flight_times.expected_durations(inputs.strict, inputs.airports, since)
+
+
+def airports_listed_twice(spark: SparkSession, root: str) -> DataFrame:
+    """Airports that the list may hold under two codes, as they lie in one place."""
+    return airports.airports_nearby(Inputs(spark, root).airports)
+
+
+AIRPORTS_LISTED_TWICE_SQL = with_ctes(CLEAN_AIRPORTS_CTE, select=f""", placed AS (
+  SELECT * FROM clean_air WHERE latitude_deg BETWEEN -90 AND 90 AND longitude_deg BETWEEN -180 AND 180
+)
+SELECT * FROM (
+  SELECT a.id AS first_id, a.ident AS first_ident, b.id AS second_id, b.ident AS second_ident,
+    {_HAVERSINE} AS distance_km
+  FROM placed a JOIN placed b ON a.ident < b.ident) WHERE distance_km <= 5.0
+""")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from contrail import schemas as S
 from contrail.operators import airborne, flight_times, recovery
+from contrail.operators.airports import airports_nearby
 from contrail.operators.cleaning import clean_strict
 from tests.rows import flight, flights_df, ts
 
@@ -118,3 +119,13 @@ def test_expected_duration_follows_distance_and_type(spark, airports):
 def test_expected_duration_without_earlier_flights(spark, airports):
     found = flight_times.expected_durations(clean_strict(flights_df(spark, [flight()])), airports, "2024-01-01")
     assert [r.expected_minutes for r in found.collect()] == [0.0]
+
+
+def test_nearby_airports_at_the_pole_and_the_meridian(spark):
+    places = [("A", 0.0, 179.99), ("B", 0.0, -179.99), ("C", 89.99, 10.0), ("D", 89.99, -170.0),
+              ("E", 50.0, 8.0), ("E", 50.0, 8.0), ("F", 50.01, 8.01), ("G", 50.1, 8.0), ("H", None, 8.0),
+              ("I", 50.0, 188.0)]
+    rows = spark.createDataFrame([(i, *p) for i, p in enumerate(places)],
+                                 "id long, ident string, latitude_deg double, longitude_deg double")
+    found = sorted((r.first_id, r.second_id) for r in airports_nearby(rows).collect())
+    assert found == [(0, 1), (2, 3), (4, 6), (5, 6)]
