@@ -114,3 +114,20 @@ def test_only_files_of_the_year_are_scanned(spark, tmp_path):
     flights, manifest = ingest.scan_folder(spark, str(folder), 2024)
     assert [r["id"] for r in flights.collect()] == [202401]
     assert [(r.year, r.month) for r in manifest.collect()] == [(2024, 1)]
+
+
+def test_files_with_the_same_columns_share_one_scan(spark, tmp_path):
+    # A space, a plus and a percent sign are encoded in different ways in paths.
+    folder = tmp_path / "from a+b"
+    for month in range(1, 13):
+        rows = flights_df(spark, [flight(id=month)]).drop("source_file")
+        if month % 2 == 0:
+            rows = rows.withColumn("callsign", F.col("id"))
+        rows.write.parquet(str(folder / f"part {month % 3}+" / f"flight_list_2024{month:02d}.parquet"))
+    flights, manifest = ingest.scan_folder(spark, str(folder), 2024)
+    plan = flights._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 2
+    got = {r["id"]: (r["source_file"], r["callsign"]) for r in flights.collect()}
+    assert got == {m: (f"part {m % 3}+/flight_list_2024{m:02d}.parquet",
+                       str(m) if m % 2 == 0 else None) for m in range(1, 13)}
+    assert {r["file_path"] for r in manifest.collect()} == {name for name, _ in got.values()}
