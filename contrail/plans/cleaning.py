@@ -263,20 +263,18 @@ def refresh_silver(spark: SparkSession, bronze_root: str, silver_root: str,
     changed source files.
     """
     bronze = file_sources.scan_partitioned(spark, bronze_root)
-    parts = F.array_sort(F.collect_set("part"))
-    landed = (bronze.select("source_file", *S.DATE_PARTS, F.col("_metadata.file_name").alias("part"))
-              .groupBy("source_file", *S.DATE_PARTS).agg(F.md5(F.array_join(parts, ",")).alias("held")))
-    # A day that a file no longer covers has an empty data file and so no rows.
-    empty = (F.md5(F.lit("")).alias("held"))
+    keys = ["source_file", *S.DATE_PARTS]
+    parts = F.array_sort(F.collect_set(F.regexp_extract("path", "[^/]*$", 0)))
+    landed = (file_sources.list_partitioned(spark, bronze_root).groupBy(*keys)
+              .agg(F.md5(F.array_join(parts, ",")).alias("held")))
     try:
         log = spark.read.parquet(state_root)
-        last = log.groupBy("source_file", *S.DATE_PARTS).agg(
-            F.max_by("held", "run").alias("held"), F.max("run").alias("run"))
+        last = log.groupBy(*keys).agg(F.max_by("held", "run").alias("last"))
         run = (log.agg(F.max("run")).first()[0] or 0) + 1
-        keys = ["source_file", *S.DATE_PARTS]
-        gone = last.join(landed, keys, "left_anti").select(*keys, empty)
-        changed = landed.unionByName(gone).join(last.select(*keys, "held"), [*keys, "held"],
-                                                "left_anti")
+        # A folder that is gone holds no files.
+        held = F.coalesce("held", F.md5(F.lit("")))
+        changed = (landed.join(last, keys, "full").where(~held.eqNullSafe(F.col("last")))
+                   .select(*keys, held.alias("held")))
     except AnalysisException:
         # No log yet: every landed file is new.
         run, changed = 1, landed

@@ -55,3 +55,19 @@ def test_refresh_follows_a_replaced_file_and_a_day_it_lost(spark, tmp_path):
         assert clean_jobs.refresh_silver(spark, bronze, silver, log) == changed
         assert clean_jobs.refresh_silver(spark, bronze, silver, log) == []
         assert _silver(spark, silver) == [(3, "b", 1), (7, "a", 1)]
+
+
+def test_files_replaced_together_leave_others_alone(spark, tmp_path):
+    bronze, silver, log = (str(tmp_path / p) for p in ("bronze", "silver", "log"))
+    rows = [_rows(spark, s, d, [i]) for i, (s, d) in enumerate(
+        [("a", 1), ("a", 2), ("b", 1), ("b", 3), ("c", 2), ("c", 3)])]
+    for part in rows:
+        sinks.write_bronze(add_date_parts(part), bronze)
+    clean_jobs.refresh_silver(spark, bronze, silver, log)
+    # File a loses day 2, and file b day 1.
+    corrected = _rows(spark, "a", 1, [10]).unionByName(_rows(spark, "b", 3, [11]))
+    for _ in range(2):
+        ingest.replace_files(spark, corrected, ["a", "b"], bronze)
+        assert clean_jobs.refresh_silver(spark, bronze, silver, log) == ["a", "b"]
+        assert clean_jobs.refresh_silver(spark, bronze, silver, log) == []
+        assert _silver(spark, silver) == [(4, "c", 2), (5, "c", 3), (10, "a", 1), (11, "b", 3)]
