@@ -62,6 +62,21 @@ def test_parts_of_a_source_file_land_together(spark, tmp_path):
     assert ids == [0, 1, 2, 3, 4, 5]
 
 
+def test_a_batch_reads_only_parts_of_its_own_source_files(spark, tmp_path):
+    root, log = str(tmp_path / "in"), str(tmp_path / "log")
+    for i, name in enumerate("aba"):
+        _land_file(spark, [flight(id=i, source_file=name)], f"{root}/{i}")
+
+    def folders(i):
+        batch = spark.read.schema(S.RAW_FLIGHT_SCHEMA).parquet(f"{root}/{i}").withColumn(
+            "part", F.col("_metadata.file_path"))
+        return [p.split("/")[-2] for p in stream_landing.parts_so_far(batch, f"{root}/*", log)]
+
+    assert folders(0) == ["0", "2"]
+    _land_file(spark, [flight(id=3, source_file="b")], f"{root}/3")
+    assert [folders(3), folders(3), folders(1), folders(2)] == [["1", "3"]] * 3 + [["0", "2"]]
+
+
 def test_merge_stream_adds_each_new_key_once(spark, tmp_path):
     silver = str(tmp_path / "silver")
     rows = [flight(id=1), flight(id=2), flight(id=3, icao24="zzz"), flight(id=4, icao24=None)]
