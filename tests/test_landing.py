@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -131,3 +133,30 @@ def test_files_with_the_same_columns_share_one_scan(spark, tmp_path):
     assert got == {m: (f"part {m % 3}+/flight_list_2024{m:02d}.parquet",
                        str(m) if m % 2 == 0 else None) for m in range(1, 13)}
     assert {r["file_path"] for r in manifest.collect()} == {name for name, _ in got.values()}
+
+
+def test_landed_rows_are_chosen_without_a_shuffle(spark):
+    flights = flights_df(spark, _rows_for("f01", 3, bad=1) + _rows_for("f02", 2))
+    rows = landing.bronze_rows(flights, spark.createDataFrame([("f01",)], "file_path string"))
+    assert sorted(r["id"] for r in rows.collect()) == [1, 2]
+    assert "hashpartitioning" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_days_with_many_files_are_listed_by_one_job(spark, tmp_path):
+    one, bronze = tmp_path / "one", tmp_path / "bronze"
+    flights_df(spark, _rows_for("f", 1)).drop("source_file").coalesce(1).write.parquet(str(one))
+    part = next(one.glob("part-*.parquet"))
+    for day in range(36):
+        for f in range(36):
+            folder = bronze / f"year=2024/month={1 + day // 18}/day={1 + day % 18}/source_file=f{f}"
+            folder.mkdir(parents=True)
+            shutil.copy(part, folder)
+    context = spark.sparkContext
+    context.setJobGroup("list bronze", "list bronze")
+    try:
+        landed = ingest.read_bronze(spark, str(bronze))
+        # One lists the folders, one reads a file's columns.
+        assert len(context.statusTracker().getJobIdsForGroup("list bronze")) <= 2
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert landed.count() == 36 * 36
