@@ -262,10 +262,9 @@ def refresh_silver(spark: SparkSession, bronze_root: str, silver_root: str,
     the same days, so silver always equals a full clean of bronze.  Returns the
     changed source files.
     """
-    bronze = file_sources.scan_partitioned(spark, bronze_root)
     keys = ["source_file", *S.DATE_PARTS]
     parts = F.array_sort(F.collect_set(F.regexp_extract("path", "[^/]*$", 0)))
-    landed = (file_sources.list_partitioned(spark, bronze_root).groupBy(*keys)
+    landed = (file_sources.list_landed(spark, bronze_root).groupBy(*keys)
               .agg(F.md5(F.array_join(parts, ",")).alias("held")))
     try:
         log = spark.read.parquet(state_root)
@@ -283,7 +282,8 @@ def refresh_silver(spark: SparkSession, bronze_root: str, silver_root: str,
     if not pending:
         return []
     days = sorted({(r["year"], r["month"], r["day"]) for r in pending})
-    touched = bronze.where(_day_key().isin([y * 10000 + m * 100 + d for y, m, d in days]))
+    touched = file_sources.scan_landed(spark, bronze_root).where(
+        _day_key().isin([y * 10000 + m * 100 + d for y, m, d in days]))
     sinks.overwrite_days(cleaning.clean_basic(touched.select(*S.RAW_FLIGHT_COLUMNS))
                          .select(*S.BASIC_SILVER_COLUMNS), silver_root)
     left = {tuple(r) for r in touched.select(*S.DATE_PARTS).distinct().collect()}
